@@ -57,16 +57,18 @@ def clean_observations(
     date_text: str = "Tarih",
     value_text: str = "value",
     on_error: str = "null",
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Silver rule: drop NULL value texts, parse the day-first date, cast.
 
-    Returns ``(*keys, obs_date, value)``. NaN values, NULL dates and repeated
-    dates all stay; a text that is not a number becomes a NULL value.
+    Returns ``(*keys, obs_date, value, *extra)``. NaN values, NULL dates and
+    repeated dates all stay; a text that is not a number becomes a NULL value.
     """
     return filter_not_null(bronze, value_text).select(
         *[F.col(k) for k in keys],
         parse_day_first(date_text, on_error).alias("obs_date"),
         read_double(value_text, on_error).alias("value"),
+        *[F.col(c) for c in extra],
     )
 
 

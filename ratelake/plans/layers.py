@@ -47,9 +47,11 @@ GOLD_SCHEMA = T.StructType(
 )
 
 
-def silver(bronze: DataFrame, keys: Sequence[str] = KEYS, on_error: str = "null") -> DataFrame:
-    """Type and clean bronze rows into ``(*keys, obs_date, value)``."""
-    return clean_observations(bronze, keys=keys, on_error=on_error)
+def silver(
+    bronze: DataFrame, keys: Sequence[str] = KEYS, on_error: str = "null", extra: Sequence[str] = ()
+) -> DataFrame:
+    """Type and clean bronze rows into ``(*keys, obs_date, value, *extra)``."""
+    return clean_observations(bronze, keys=keys, on_error=on_error, extra=extra)
 
 
 def changes(
@@ -73,6 +75,8 @@ def gold(
     keys: Sequence[str] = KEYS,
     on_error: str = "null",
     bucketed: bool = True,
+    extra: Sequence[str] = (),
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Gold rule: drop NaN, previous value, two-place change, NULL to 0.0.
 
@@ -83,7 +87,7 @@ def gold(
     bucket = year_bucket("obs_date") if bucketed else None
     df = changes(filter_not_nan(silver_df), keys=keys, places=2, on_error=on_error, bucket=bucket)
     filled = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in MEASURES}
-    return df.withColumns(filled).select(*keys, "obs_date", *MEASURES)
+    return df.withColumns(filled).select(*keys, "obs_date", *MEASURES, *extra)
 
 
 def analysis_long(bronze: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
