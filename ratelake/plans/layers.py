@@ -82,10 +82,14 @@ def gold(
 
     With ``bucketed`` the window runs per (series, year) and carries each
     year's last value over, so one very long series never lands in a single
-    task; the result is identical to a plain per-series window.
+    task; the result is identical to a plain per-series window. ``extra``
+    columns (e.g. lineage) ride along unchanged; ``tiebreak`` columns order
+    rows that tie on date and value, which fixes which of them carries which
+    extra values without changing any gold value.
     """
     bucket = year_bucket("obs_date") if bucketed else None
-    df = changes(filter_not_nan(silver_df), keys=keys, places=2, on_error=on_error, bucket=bucket)
+    order = (*ORDER, *tiebreak)
+    df = changes(filter_not_nan(silver_df), keys=keys, places=2, on_error=on_error, bucket=bucket, order=order)
     filled = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in MEASURES}
     return df.withColumns(filled).select(*keys, "obs_date", *MEASURES, *extra)
 

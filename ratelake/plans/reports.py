@@ -135,7 +135,7 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rows with the request and fetch time of the raw row behind each."""
     lineage = ["request_id", "fetched_at"]
-    return gold(silver(bronze_state(_raw(spark, tables_dir)), extra=lineage), extra=lineage, tiebreak=lineage)
+    return gold(silver(bronze_state(_raw(spark, tables_dir)), extra=lineage), extra=lineage, tiebreak=["fetched_at", "request_id"])
 
 
 def gold_as_known(raw: DataFrame, known_at) -> DataFrame:
