@@ -78,6 +78,7 @@ def run_bronze(raw: DataFrame, root: str) -> StageResult:
             "bronze",
             partition_by=["series_code"],
             replace_partitions_only=True,
+            one_file=True,
         )
         return StageResult("bronze", OK, rows, time.monotonic() - t0)
     except Exception as e:  # reported as a stage status, and the run stops
