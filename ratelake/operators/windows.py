@@ -10,8 +10,8 @@ orders doubles). Two plans compute the same column:
   window runs per ``(keys, bucket)``, and each bucket's first row takes the
   last value of the previous non-empty bucket from a small table of bucket
   tails. One very long or hot series is spread over many tasks, and the big
-  side is shuffled once: the tail aggregate and the join reuse the window's
-  partitioning.
+  side is shuffled once: the tails are read off the window output and the
+  join reuses the window's partitioning.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 _BUCKET = "_bucket"
 _ROW = "_row_in_bucket"
+_SIZE = "_bucket_rows"
 _PREV = "_prev_in_bucket"
 _TAIL = "_bucket_tail"
 _CARRY = "_carried_prev"
@@ -62,23 +63,26 @@ def _bucketed_previous(
     part = keys + [_BUCKET]
     staged = df.withColumn(_BUCKET, F.coalesce(bucket.cast("long"), F.lit(NULL_BUCKET)))
     w = Window.partitionBy(*[F.col(c) for c in part]).orderBy(*_order(order))
-    staged = staged.withColumn(_PREV, F.lag(F.col(value)).over(w)).withColumn(_ROW, F.row_number().over(w))
-
-    # Last row of each non-empty bucket: the greatest (order..., value) struct.
-    # Struct ordering is ascending with NULL first, matching the window order.
-    tails = staged.groupBy(*part).agg(
-        F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("v"))).alias(_TAIL)
+    whole = Window.partitionBy(*[F.col(c) for c in part])
+    staged = (
+        staged.withColumn(_PREV, F.lag(F.col(value)).over(w))
+        .withColumn(_ROW, F.row_number().over(w))
+        .withColumn(_SIZE, F.count(F.lit(1)).over(whole))
     )
+
+    # Last row of each non-empty bucket, read off the same window output, so
+    # this branch reuses the window's shuffle instead of scanning again.
+    tails = staged.where(F.col(_ROW) == F.col(_SIZE)).select(*part, F.col(value).alias(_TAIL))
     tails = tails.withColumn(
         _CARRY,
-        F.lag(F.col(_TAIL)["v"]).over(Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(_BUCKET))),
+        F.lag(F.col(_TAIL)).over(Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(_BUCKET))),
     ).select(*[F.col(c).alias(f"_t_{c}") for c in part], _CARRY)
 
     cond = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in part]
     joined = staged.join(tails, on=cond, how="left")
     return joined.withColumn(
         out, F.when(F.col(_ROW) == 1, F.col(_CARRY)).otherwise(F.col(_PREV))
-    ).drop(_BUCKET, _ROW, _PREV, _CARRY, *[f"_t_{c}" for c in part])
+    ).drop(_BUCKET, _ROW, _SIZE, _PREV, _CARRY, *[f"_t_{c}" for c in part])
 
 
 def day_bucket(ts_col: str) -> Column:

@@ -74,15 +74,19 @@ def gold(
     silver_df: DataFrame,
     keys: Sequence[str] = KEYS,
     on_error: str = "null",
-    bucketed: bool = True,
+    bucketed: bool = False,
     extra: Sequence[str] = (),
     tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Gold rule: drop NaN, previous value, two-place change, NULL to 0.0.
 
-    With ``bucketed`` the window runs per (series, year) and carries each
-    year's last value over, so one very long series never lands in a single
-    task; the result is identical to a plain per-series window. ``extra``
+    Silver holds one delivery per (series, day text), so a daily series is
+    bounded by the calendar whatever the raw volume; the plain per-series
+    window therefore never meets a hot key, and the raw rows' skew was
+    already spread by bronze's (series, day text) shuffle. With
+    ``bucketed`` the window runs per (series, year) and carries each year's
+    last value over instead, for series that are not calendar-bounded; the
+    result is identical. ``extra``
     columns (e.g. lineage) ride along unchanged; ``tiebreak`` columns order
     rows that tie on date and value, which fixes which of them carries which
     extra values without changing any gold value.
@@ -107,6 +111,6 @@ def analysis_long(bronze: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         parse_day_first("Tarih").alias("obs_date"),
         read_double("value").alias("value"),
     )
-    return changes(typed, keys=keys, places=4, bucket=year_bucket("obs_date")).select(
+    return changes(typed, keys=keys, places=4).select(
         *keys, "obs_date", "value", "prev_value", "change_pct"
     )

@@ -17,7 +17,7 @@ from ratelake.operators.bronze import bronze_state
 from ratelake.operators.cleaning import filter_not_nan as drop_nan_rows
 from ratelake.operators.cleaning import filter_not_null as keep_not_null
 from ratelake.operators.cleaning import select_series_range as select_range
-from ratelake.operators.windows import hour_bucket, with_previous, year_bucket
+from ratelake.operators.windows import hour_bucket, with_previous
 from ratelake.plans import sql
 from ratelake.plans.layers import analysis_long
 from ratelake.plans.medallion import gold_features, silver_clean
@@ -50,9 +50,7 @@ def filter_not_nan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def previous_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows with the previous row's value in their series (NaN kept)."""
-    return with_previous(
-        silver_clean(spark, tables_dir), ["series_code"], ["obs_date", "value"], bucket=year_bucket("obs_date")
-    )
+    return with_previous(silver_clean(spark, tables_dir), ["series_code"], ["obs_date", "value"])
 
 
 def previous_value_long(spark: SparkSession, tables_dir: str) -> DataFrame:
