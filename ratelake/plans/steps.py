@@ -117,6 +117,31 @@ def analysis_preset_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis_long(bronze_state(read_table(spark, tables_dir, "rate_observations")))
 
 
+def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw observations scanned with their declared schema (pruning and filters reach the scan)."""
+    return read_table(spark, tables_dir, "rate_observations")
+
+
+def derive_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with the date text and the rate text replaced in place by their typed readings."""
+    raw = read_table(spark, tables_dir, "rate_observations")
+    return raw.withColumns({"Tarih": parse_day_first("Tarih"), "value": read_double("value")})
+
+
+def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze projected to series, typed date and value under their layer names; nothing else kept."""
+    bronze = bronze_state(read_table(spark, tables_dir, "rate_observations"))
+    return bronze.select(
+        "series_code", parse_day_first("Tarih").alias("obs_date"), read_double("value").alias("value")
+    )
+
+
+def ordered_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each silver row's position in its series' chronological order (date, then value, NULL first)."""
+    w = Window.partitionBy("series_code").orderBy(F.col("obs_date").asc_nulls_first(), F.col("value").asc_nulls_first())
+    return silver_clean(spark, tables_dir).withColumn("seq", F.row_number().over(w))
+
+
 def big_moves(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
     """Gold rows whose daily change is ``threshold`` percent or more either way."""
     return gold_features(spark, tables_dir).where(F.abs(F.col("change_pct")) >= threshold)
@@ -171,4 +196,16 @@ ANALYSIS_PRESET_LONG_SQL = sql.with_ctes(
   FROM typed
 )""",
 ) + f"SELECT series_code, obs_date, value, prev_value, {sql.round_half_up(sql.pct_change('value', 'prev_value'), 4)} AS change_pct FROM lagged"
+PARQUET_SCAN_SQL = "SELECT * FROM rate_observations"
+DERIVE_COLUMN_SQL = (
+    f"SELECT request_id, series_code, {sql.parse_date('Tarih')} AS Tarih, {sql.read_double('value')} AS value, "
+    "fetched_at FROM rate_observations"
+)
+PROJECT_RENAME_SQL = sql.with_ctes(sql.bronze_cte()) + (
+    f"SELECT series_code, {sql.parse_date('Tarih')} AS obs_date, {sql.read_double('value')} AS value FROM bronze"
+)
+ORDERED_WINDOW_SQL = _SILVER + (
+    "SELECT *, (row_number() OVER (PARTITION BY series_code ORDER BY obs_date NULLS FIRST, value NULLS FIRST))::INTEGER "
+    "AS seq FROM silver"
+)
 BIG_MOVES_SQL = sql.LAYERS + "SELECT * FROM gold WHERE abs(change_pct) >= 5.0"
