@@ -7,10 +7,14 @@ a revised value, sometimes as an exact replay. Bronze keeps, for each
 carries it (greatest ``fetched_at``, then ``request_id``), exact repeats
 once, all columns exactly as delivered.
 
-Plan shape: one shuffle, hash-partitioned on ``(series_code, Tarih)``. The
-hot series is spread across its days, so no single task holds it. The
-de-duplication that follows needs no second shuffle, because a hash
-partitioning on two of the columns already clusters equal five-column rows.
+Plan shape: the raw rows are shuffled once, hash-partitioned on
+``(series_code, Tarih, salt)``. The hot series is spread across its days,
+so no single task holds it. The de-duplication at the end needs no extra
+shuffle, because a hash partitioning on two of the columns already
+clusters equal five-column rows.
+Rows whose date text is NULL share one key per series whatever the day, so
+they are salted by delivery first; a second shuffle, over rows already
+reduced to one delivery per key, settles them.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ def latest_delivery_rows(
     day_key: tuple[str, ...] = DAY_KEY,
     time_col: str = "fetched_at",
     id_col: str = "request_id",
+    null_key_salts: int = 64,
 ) -> DataFrame:
     """Keep the rows of the latest delivery per day key; exact repeats once.
 
@@ -39,11 +44,30 @@ def latest_delivery_rows(
     Deliveries never remove days they do not carry, and a request with no
     rows for a series changes nothing for it, since only rows that exist
     take part.
+
+    A day key holding a NULL gathers every such row of a series across all
+    deliveries, so it can be hot. Those rows are first spread over
+    ``null_key_salts`` groups by delivery and each group keeps its own latest
+    delivery; a second window over the reduced rows then picks the overall
+    latest, and exact repeats are dropped without another shuffle.
     """
-    w = Window.partitionBy(*[F.col(c) for c in day_key])
     rank = delivery_rank(time_col, id_col)
+    has_null = F.lit(False)
+    for c in day_key:
+        has_null = has_null | F.col(c).isNull()
+    salt = F.when(has_null, F.pmod(F.xxhash64(F.col(id_col), F.col(time_col)), F.lit(null_key_salts))).otherwise(0)
+    salted = Window.partitionBy(*[F.col(c) for c in day_key], F.col("_salt"))
+    local = (
+        raw.withColumn("_salt", salt)
+        .withColumn("_winner", F.max(rank).over(salted))
+        .where(rank == F.col("_winner"))
+        .drop("_winner", "_salt")
+    )
+    # Settle the salted groups: a key now holds at most ``null_key_salts``
+    # local winners, and complete keys hold one delivery already.
+    overall = Window.partitionBy(*[F.col(c) for c in day_key])
     return (
-        raw.withColumn("_winner", F.max(rank).over(w))
+        local.withColumn("_winner", F.max(rank).over(overall))
         .where(rank == F.col("_winner"))
         .drop("_winner")
         .dropDuplicates()
