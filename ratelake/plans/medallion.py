@@ -6,7 +6,10 @@ Stages communicate through Parquet folders under one root:
   partitioned by ``series_code`` and replaced per series (dynamic partition
   overwrite), so a run that carries some series leaves the others alone;
 * silver: typed and cleaned rows;
-* gold: previous value and percentage change.
+* gold: previous value and percentage change;
+* ingest_log: rows that arrived per request and series, one folder per run;
+* quarantine/silver: bronze rows that silver turns into a NULL date or
+  value, with the reason, written beside silver.
 
 Each stage reports ``(stage, status, rows, seconds)``. Statuses: ``ok``,
 ``skipped_empty`` (nothing fetched: bronze is left untouched),
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratelake.operators.bronze import bronze_state
+from ratelake.operators.checks import quarantine_rows, row_volume
 from ratelake.plans import sql
 from ratelake.plans.layers import GOLD_SCHEMA, SILVER_SCHEMA, gold, silver
 from ratelake.sources.storage import layer_path, new_run_dir, read_parquet_or_none, write_parquet
@@ -66,12 +70,15 @@ def run_bronze(raw: DataFrame, root: str) -> StageResult:
     """Land the latest delivered rows per series and day in bronze.
 
     An empty fetch writes nothing. Bronze is partitioned by series and only
-    the series present in ``raw`` are replaced.
+    the series present in ``raw`` are replaced. The rows that arrived per
+    request and series are logged beside bronze, one folder per run.
     """
     t0 = time.monotonic()
     try:
         if raw.isEmpty():
             return StageResult("bronze", SKIPPED_EMPTY, 0, time.monotonic() - t0)
+        run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{time.monotonic_ns() % 1_000_000:06d}"
+        write_parquet(row_volume(raw), layer_path(root, f"ingest_log/run={run_id}"))
         rows = _write_counted(
             bronze_state(raw),
             layer_path(root, "bronze"),
@@ -98,6 +105,7 @@ def run_silver(spark: SparkSession, root: str, on_error: str = "null") -> StageR
         if bronze is None:
             return StageResult("silver", SKIPPED_MISSING_INPUT, 0, time.monotonic() - t0)
         rows = _write_counted(silver(bronze, on_error=on_error), layer_path(root, "silver"), "silver")
+        write_parquet(quarantine_rows(bronze), layer_path(root, "quarantine/silver"))
         return StageResult("silver", OK, rows, time.monotonic() - t0)
     except Exception as e:
         return StageResult("silver", FAILED, 0, time.monotonic() - t0, repr(e))
