@@ -64,10 +64,14 @@ def latest_delivery_rows(
         .drop("_winner", "_salt")
     )
     # Settle the salted groups: a key now holds at most ``null_key_salts``
-    # local winners, and complete keys hold one delivery already.
+    # local winners, and complete keys hold one delivery already. These rows
+    # are few per series (one delivery per day text), so they are clustered
+    # by series alone: that serves this window, the de-duplication, and any
+    # per-series window downstream without another shuffle.
     overall = Window.partitionBy(*[F.col(c) for c in day_key])
     return (
-        local.withColumn("_winner", F.max(rank).over(overall))
+        local.repartition(F.col(day_key[0]))
+        .withColumn("_winner", F.max(rank).over(overall))
         .where(rank == F.col("_winner"))
         .drop("_winner")
         .dropDuplicates()
