@@ -19,7 +19,9 @@ reduced to one delivery per key, settles them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DELIVERY_KEY = ("request_id", "series_code")
@@ -31,6 +33,20 @@ def delivery_rank(time_col: str = "fetched_at", id_col: str = "request_id"):
     return F.struct(F.col(time_col), F.col(id_col))
 
 
+def delivery_order_number(time_col: str = "fetched_at", id_col: str = "request_id") -> Column:
+    """The delivery order as one ``decimal(38,0)``: fetch time in microseconds, then the id.
+
+    Equal order to ``delivery_rank`` but a fixed-width value, so ``max``,
+    ``max_by`` and ``min_by`` over it plan as hash aggregates.
+    """
+    def dec(x):
+        return F.lit(Decimal(x)).cast("decimal(38,0)")
+
+    micros = F.unix_micros(F.col(time_col)).cast("decimal(38,0)")
+    shifted_id = F.col(id_col).cast("decimal(38,0)") + dec(2**63)
+    return (micros * dec(10**20) + shifted_id).cast("decimal(38,0)")
+
+
 def latest_delivery_rows(
     raw: DataFrame,
     day_key: tuple[str, ...] = DAY_KEY,
