@@ -24,7 +24,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DELIVERY_KEY = ("request_id", "series_code")
 DAY_KEY = ("series_code", "Tarih")
 
 

@@ -109,11 +109,6 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType |
         raise
 
 
-def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema written in the Parquet footers of a folder."""
-    return spark.read.parquet(path).schema
-
-
 def schema_mismatches(actual: T.StructType, declared: T.StructType) -> list[str]:
     """Differences in column names and types, ignoring nullability."""
     got = {f.name: f.dataType for f in actual.fields}
