@@ -8,6 +8,7 @@ Stages communicate through Parquet folders under one root:
 * silver: typed and cleaned rows;
 * gold: previous value and percentage change;
 * ingest_log: rows that arrived per request and series, one folder per run;
+* run_status: the status table of each whole run, one folder per run;
 * quarantine/silver: bronze rows that silver turns into a NULL date or
   value, with the reason, written beside silver.
 
@@ -169,7 +170,10 @@ def run_all(spark: SparkSession, raw: DataFrame, root: str, on_error: str = "nul
     """The whole run: returns gold as stored (``None`` if not reached) and the status table."""
     results = run_stages(spark, root, raw, STAGES, on_error)
     done = results[-1].stage == "gold" and results[-1].status == OK
-    return (read_gold(spark, root) if done else None), status_frame(spark, results)
+    status = status_frame(spark, results)
+    run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{time.monotonic_ns() % 1_000_000:06d}"
+    write_parquet(status.coalesce(1), layer_path(root, f"run_status/run={run_id}"))
+    return (read_gold(spark, root) if done else None), status
 
 
 # Table-level jobs ------------------------------------------------------------
