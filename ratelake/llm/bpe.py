@@ -245,9 +245,11 @@ def encode_texts(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Data
     return texts.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>")
 
 
-def document_tokens(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
-    """Number and digest of each document's tokens, and of the text they decode to.
+def default_tokenizer() -> str:
+    """byte_bpe_50k.json in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
-    ``tokenizer`` defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return encode_texts(spark.read.parquet(f"{tables}/documents.parquet"), path, with_ids=False).drop("ids")
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Number and digest of each document's tokens, and of the text they decode to."""
+    return encode_texts(spark.read.parquet(f"{tables}/documents.parquet"), default_tokenizer(), with_ids=False).drop("ids")

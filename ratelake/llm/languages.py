@@ -82,20 +82,21 @@ class Classifier:
 
 
 def predict(docs: DataFrame, samples: dict[str, bytes], carry: list[str]) -> DataFrame:
-    """The columns ``carry`` of ``docs``, with lang_pred and score (0 to 1)."""
+    """lang_pred and score (0 to 1) of each row of ``docs``, and the columns
+    ``carry`` as carried_0 and so on, so that no name clashes."""
+    names = [f"carried_{i}" for i in range(len(carry))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = Classifier(samples)
         for batch in batches:
             found = [classifier.classify(t.as_py()) for t in batch.column(len(carry))]
-            names, scores = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=[*carry, "lang_pred", "score"]
-            )
+            languages, scores = zip(*found, strict=True) if found else ((), ())
+            more = [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *more], names=[*names, "lang_pred", "score"])
 
-    rows = docs.select(*carry, F.col("text").alias("text_to_read"))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*carry).schema]
-    return rows.mapInArrow(run, ", ".join([*fields, "lang_pred string", "score double"]))
+    kept = docs.select(*(F.col(c).alias(n) for c, n in zip(carry, names, strict=True)), "text")
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in kept.schema[:-1]]
+    return kept.mapInArrow(run, ", ".join([*fields, "lang_pred string", "score double"]))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -108,13 +109,15 @@ def identify(docs: DataFrame) -> DataFrame:
 
     Learns from the labelled rows that are not held out."""
     samples = fit(docs.where(~held_out(F.col("doc_id"))))
-    return predict(docs, samples, ["doc_id"]).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+    doc_id = F.col("carried_0")
+    return predict(docs, samples, ["doc_id"]).select(doc_id.alias("doc_id"), held_out(doc_id).alias("held_out"), "lang_pred", "score")
 
 
 def in_known_language(docs: DataFrame, margin: float = MARGIN) -> DataFrame:
     """The rows of ``docs`` whose language is recognised, with all their columns."""
     samples = fit(docs.where(~held_out(F.col("doc_id"))))
-    return predict(docs, samples, docs.columns).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= margin)).select(*docs.columns)
+    known = predict(docs, samples, docs.columns).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= margin))
+    return known.select(*(F.col(f"carried_{i}").alias(c) for i, c in enumerate(docs.columns)))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

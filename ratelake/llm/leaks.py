@@ -20,6 +20,7 @@ Repeated rows with the same id are reported once. Extra columns are ignored.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,12 +37,15 @@ RUN = 13
 PLAIN = 3
 #: Size limit of the bit table: 2**27 bits are 16 MiB.
 MOST_BITS = 1 << 27
-WORD = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[%$€£]")
+#: White space and ASCII punctuation separate words.
+APART = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+MARKS = re.compile(r"\W+")
+DIGIT = re.compile(r"\d")
 #: Words for units, one or many.
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles g kg gram grams pound pounds ounce ounces ton tons ml l litre litres"
     " liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month months year years"
-    " dollar dollars euro euros cent cents percent degree degrees % $ € £".split()
+    " dollar dollars euro euros cent cents percent degree degrees".split()
 )
 #: Words that begin sentences and are no names.
 OPENERS = frozenset(
@@ -49,19 +53,20 @@ OPENERS = frozenset(
     " on one or our she so some suppose that the their then there these they this to two was we were what when where which while"
     " who why will with would you your".split()
 )
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 class Templates(dict):
-    """Template words met so far: word to its 62-bit code times 2, plus 1 for a placeholder."""
+    """Template words met so far: a word in UTF-8 to its code, odd for a placeholder."""
 
-    def __missing__(self, word: str) -> int:
-        low = word.lower()
-        if word[0].isdigit():
+    def __missing__(self, word: bytes) -> int:
+        plain = MARKS.sub("", word.decode())
+        low = plain.lower()
+        if DIGIT.search(plain):
             kind = "number"
         elif low in UNITS:
             kind = "unit"
-        elif len(word) > 1 and word[0].isupper() and word[1:].islower() and low not in OPENERS:
+        elif plain[:1].isupper() and plain[1:].islower() and low not in OPENERS:
             kind = "name"
         else:
             kind = None
@@ -75,9 +80,9 @@ class Templates(dict):
 TEMPLATES = Templates()
 
 
-def windows(text: str, window: int) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+def windows(text: bytes, window: int) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
     """Words, the first word of each usable window, its hash, and which words are placeholders."""
-    words = WORD.findall(text)
+    words = text.translate(APART).split()
     codes = np.fromiter(map(TEMPLATES.__getitem__, words), np.int64, len(words)).view(np.uint64)
     slots = (codes & np.uint64(1)).astype(bool)
     n = len(words) - window + 1
@@ -105,13 +110,13 @@ def _window_rows(rows: DataFrame, window: int, bits: pa.Buffer | None) -> DataFr
         for batch in batches:
             row, places, hashes, values = [], [], [], []
             for i, text in enumerate(batch.column(2)):
-                words, at, found, slots = windows(text.as_py() or "", window)
+                words, at, found, slots = windows(text.as_py() or b"", window)
                 if known is not None:
                     bit = found & (len(known) * 8 - 1)
                     hit = known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
                     at, found = at[hit], found[hit]
                 for place in at.tolist():
-                    values.append([w.lower() for w, s in zip(words[place : place + window], slots[place : place + window]) if s])
+                    values.append([w.decode().lower() for w, s in zip(words[place : place + window], slots[place : place + window]) if s])
                 row += [i] * len(at)
                 places.append(at)
                 hashes.append(found)
@@ -133,7 +138,7 @@ def _bit_table(hashes: DataFrame) -> bytes:
     while size < min(MOST_BITS, 1024 * hashes.count()):
         size *= 2
     bit = F.col("hash").bitwiseAND(F.lit(size - 1))
-    octets = hashes.groupBy(F.shiftright(bit, 3).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(hash & 7 as int))")).alias("bits"))
+    octets = hashes.groupBy(F.shiftright(bit, 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, cast(hash & 7 as int))")).alias("bits"))
     table = np.zeros(size // 8, np.uint8)
     for part in octets.toLocalIterator():
         table[part["at"]] = part["bits"]
@@ -145,9 +150,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, run:
     (item_id, text) in it: doc_id, text_key (xxhash64 of the text), item_id,
     n_words (template words of the longest common passage) and exact (whether names
     and numbers are the question's own)."""
-    asked = benchmark.select(F.col("item_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key"), "text")
+    asked = benchmark.select(F.col("item_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
     asked = settled(_window_rows(asked, window, None), "questions")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
     hits = _window_rows(texts, window, _bit_table(asked.select("hash"))).distinct()
     sizes = asked.groupBy(F.col("id").alias("item_id"), F.col("text_key").alias("item_key")).agg(F.count("*").alias("item_windows"))
 

@@ -9,9 +9,8 @@ The coefficient can reach the threshold t only if the smaller set has at least
 t / (2 - t) times as many pairs as the larger. That bound on sizes discards
 most passages before any pair is built and most templates for the rest.
 
-Odd rows: NULL and empty texts have no statements. A statement found in
-several passages of a text is reported once, with their number. Repeated rows
-with equal ids are reported together. Extra columns are ignored.
+Odd rows: NULL and empty texts have no statements. A licence stated
+several times in a text is reported once, and so are repeated rows of one id. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -76,7 +75,7 @@ def passages(text: Column) -> Column:
 
 def licence_statements(docs: DataFrame, templates: DataFrame, dice: float = DICE) -> DataFrame:
     """Per text of ``docs`` (doc_id, text) and licence found in it: doc_id,
-    licence, n_passages and the best dice.
+    licence and the best dice.
 
     ``templates`` (licence, text) is a list of wordings for people to maintain,
     so it is small: it is folded into one value that goes with every task.
@@ -93,7 +92,7 @@ def licence_statements(docs: DataFrame, templates: DataFrame, dice: float = DICE
     near = F.filter("templates", lambda t: (t["n"] >= least * F.col("m")) & (F.col("m") >= least * t["n"]))
     scored = F.transform(near, lambda t: F.struct((2 * F.size(F.array_intersect(t["pairs"], F.col("own"))) / (t["n"] + F.col("m"))).alias("dice"), t["licence"].alias("licence")))
     best = found.select("doc_id", F.array_max(scored).alias("best")).where(F.col("best.dice") >= dice)
-    return best.groupBy("doc_id", "best.licence").agg(F.count("*").alias("n_passages"), F.max("best.dice").alias("dice"))
+    return best.groupBy("doc_id", "best.licence").agg(F.max("best.dice").alias("dice"))
 
 
 def common_templates(spark: SparkSession) -> DataFrame:
