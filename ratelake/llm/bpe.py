@@ -42,7 +42,7 @@ DOUBLE_SPACE = regex.compile(r"\s\s")
 #: Several white space characters: all but the last form a word, at a text's end all.
 SPACES = regex.compile(r"(\s+(?=\s\S)|\s{2,}\Z)")
 #: Words remembered with their ids by each Python worker, and the longest of them.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 SHORT = 64
 #: Words or tokens handled per step.
 STEP = 1 << 16

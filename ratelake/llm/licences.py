@@ -77,26 +77,28 @@ def licence_statements(docs: DataFrame, templates: DataFrame, dice: float = DICE
     """Per text of ``docs`` (doc_id, text) and licence found in it: doc_id,
     licence and the best dice.
 
-    ``templates`` (licence, text) is a list of wordings for people to maintain,
-    so it is small: it is folded into one value that goes with every task.
+    ``templates`` (licence, text) is a list of wordings for people to maintain, so
+    it is small: its word pairs become constants of the query.
     """
     least = dice / (2 - dice)
-    known = templates.select("licence", word_pairs(words(F.col("text"))).alias("pairs")).withColumn("n", F.size("pairs")).where("n > 0")
-    folded = known.agg(F.collect_list(F.struct("licence", "pairs", "n")).alias("templates"), F.min("n").alias("low"), F.max("n").alias("high"))
+    known = templates.select("licence", word_pairs(words(F.col("text"))).alias("pairs")).where(F.size("pairs") > 0).collect()
+    low, high = min(len(t.pairs) for t in known), max(len(t.pairs) for t in known)
+    listed = F.array(*(F.struct(F.lit(t.licence).alias("licence"), F.array(*map(F.lit, t.pairs)).alias("pairs"), F.lit(len(t.pairs)).alias("n")) for t in known))
 
     cut = docs.select("doc_id", F.explode(passages(F.col("text"))).alias("passage"))
     # n distinct pairs take at least n + 1 words of one letter and the gaps between them.
-    found = cut.join(F.broadcast(folded)).where(F.length("passage") > 2 * least * F.col("low"))
-    found = found.withColumn("words", words(F.col("passage"))).where(F.size("words") > least * F.col("low"))
-    found = found.withColumn("own", word_pairs(F.col("words"))).withColumn("m", F.size("own")).where(F.col("m").between(least * F.col("low"), F.col("high") / least))
-    near = F.filter("templates", lambda t: (t["n"] >= least * F.col("m")) & (F.col("m") >= least * t["n"]))
+    found = cut.where(F.length("passage") > 2 * least * low).withColumn("words", words(F.col("passage"))).where(F.size("words") > least * low)
+    found = found.withColumn("own", word_pairs(F.col("words"))).withColumn("m", F.size("own")).where(F.col("m").between(least * low, high / least))
+    near = F.filter(listed, lambda t: (t["n"] >= least * F.col("m")) & (F.col("m") >= least * t["n"]))
     scored = F.transform(near, lambda t: F.struct((2 * F.size(F.array_intersect(t["pairs"], F.col("own"))) / (t["n"] + F.col("m"))).alias("dice"), t["licence"].alias("licence")))
     best = found.select("doc_id", F.array_max(scored).alias("best")).where(F.col("best.dice") >= dice)
     return best.groupBy("doc_id", "best.licence").agg(F.max("best.dice").alias("dice"))
 
 
 def common_templates(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(TEMPLATES, "licence string, text string")
+    """``TEMPLATES`` as a table."""
+    rows = F.array(*(F.struct(F.lit(licence).alias("licence"), F.lit(text).alias("text")) for licence, text in TEMPLATES))
+    return spark.range(1).select(F.inline(rows))
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:

@@ -34,6 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -221,38 +222,46 @@ def _pieces(length: int, block: int):
     return cut
 
 
-def _remover(length: int):
+def _merged(start: np.ndarray, n: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of windows as the disjoint spans of bytes that they cover."""
+    order = np.argsort(start)
+    begin = start[order]
+    end = np.maximum.accumulate((start + n - 1 + length)[order])
+    new = np.flatnonzero(np.concatenate([[True], begin[1:] > end[:-1]]))
+    return begin[new], end[np.append(new[1:] - 1, len(end) - 1)]
+
+
+def _remover(length: int, with_text: bool):
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
     fields = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            marks = batch.column(2)
+            bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(marks), 0).to_numpy())])
+            start, n = (marks.flatten().field(k).to_numpy() for k in (0, 1))
             rows = []
-            for text, runs in zip(batch.column(1), batch.column(2), strict=True):
-                data, kept, at, removed, spans = text.as_buffer() or pa.py_buffer(b""), [], 0, 0, 0
-                end = -1
-                for r in sorted((r["start"], r["start"] + r["n"] - 1 + length) for r in runs.as_py() or ()):
-                    if r[0] > end:
-                        spans += 1
-                        kept.append(data[at : r[0]].to_pybytes())
-                        removed += r[1] - r[0]
-                    elif r[1] > end:
-                        removed += r[1] - end
-                    end = at = max(end, r[1])
-                kept.append(data[at:].to_pybytes())
-                rest = b"".join(kept)
-                rows.append((data.size, removed, spans, hashlib.sha256(rest).hexdigest(), rest))
+            for text, a, b in zip(batch.column(1), bounds, bounds[1:]):
+                data, sha, kept, at, removed, spans = memoryview(text.as_buffer() or b""), hashlib.sha256(), [], 0, 0, 0
+                if a < b:
+                    begins, ends = _merged(start[a:b], n[a:b], length)
+                    removed, spans = int((ends - begins).sum()), len(begins)
+                    for begin, end in zip(begins.tolist(), ends.tolist()):
+                        kept.append(data[at:begin])
+                        at = end
+                kept.append(data[at:])
+                for part in kept:
+                    sha.update(part)
+                rows.append((len(data), removed, spans, sha.hexdigest(), b"".join(kept) if with_text else None))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0)] + [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=fields
-            )
+            yield pa.RecordBatch.from_arrays([batch.column(0)] + [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=fields)
 
     return cut
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGER) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGER, with_text: bool = True) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_bytes, n_removed, n_spans,
-    kept_sha256 and kept, the remaining bytes in order.
+    kept_sha256 and, unless ``with_text`` is false, kept: the remaining bytes in order.
 
     ``kept`` is binary: a removed span may begin or end inside a character.
     """
@@ -288,7 +297,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGER
     marks = parse.where("same").select("doc_id", "text_hash", "start", "n").unionByName(spread)
     marks = marks.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
     return _with(texts, marks, "left").select("doc_id", "body", "marks").mapInArrow(
-        _remover(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+        _remover(length, with_text), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 
 
@@ -301,4 +310,4 @@ def _with(texts: DataFrame, marks: DataFrame, how: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What removing every 200-byte repeat leaves of each document."""
-    return remove_repeats(spark.read.parquet(f"{tables}/documents.parquet")).drop("kept")
+    return remove_repeats(spark.read.parquet(f"{tables}/documents.parquet"), with_text=False).drop("kept")
