@@ -7,7 +7,9 @@ compared by the Dice coefficient of their sets of word pairs:
 
 The coefficient can reach the threshold t only if the smaller set has at least
 t / (2 - t) times as many pairs as the larger. That bound on sizes discards
-most passages before any pair is built and most templates for the rest.
+passages before they are compared, and most templates for the rest. A passage
+must also share so many pairs with a template that one of a few telling words
+is in it, so texts without these words are not cut up at all.
 
 Odd rows: NULL and empty texts have no statements. A licence stated
 several times in a text is reported once, and so are repeated rows of one id. Extra columns are ignored.
@@ -15,6 +17,9 @@ several times in a text is reported once, and so are repeated rows of one id. Ex
 
 from __future__ import annotations
 
+from functools import reduce
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +78,16 @@ def passages(text: Column) -> Column:
     return F.concat(F.split(text, "\n"), paragraphs)
 
 
+def telling_words(pairs: list[str], least: float) -> set[str]:
+    """Words of which every passage close enough to a template has one.
+
+    Such a passage shares at least ``least`` of the template's pairs, so it shares
+    one of any choice of pairs that leaves out fewer. The pairs with the longest
+    words are chosen, as these are rare in other text."""
+    longest = sorted((max(p.split(" "), key=len) for p in pairs), key=lambda w: (-len(w), w))
+    return set(longest[: len(pairs) - ceil(least * len(pairs)) + 1])
+
+
 def licence_statements(docs: DataFrame, templates: DataFrame, dice: float = DICE) -> DataFrame:
     """Per text of ``docs`` (doc_id, text) and licence found in it: doc_id,
     licence and the best dice.
@@ -84,15 +99,23 @@ def licence_statements(docs: DataFrame, templates: DataFrame, dice: float = DICE
     known = templates.select("licence", word_pairs(words(F.col("text"))).alias("pairs")).where(F.size("pairs") > 0).collect()
     low, high = min(len(t.pairs) for t in known), max(len(t.pairs) for t in known)
     listed = F.array(*(F.struct(F.lit(t.licence).alias("licence"), F.array(*map(F.lit, t.pairs)).alias("pairs"), F.lit(len(t.pairs)).alias("n")) for t in known))
-
-    cut = docs.select("doc_id", F.explode(passages(F.col("text"))).alias("passage"))
-    # n distinct pairs take at least n + 1 words of one letter and the gaps between them.
-    found = cut.where(F.length("passage") > 2 * least * low).withColumn("words", words(F.col("passage"))).where(F.size("words") > least * low)
-    found = found.withColumn("own", word_pairs(F.col("words"))).withColumn("m", F.size("own")).where(F.col("m").between(least * low, high / least))
-    near = F.filter(listed, lambda t: (t["n"] >= least * F.col("m")) & (F.col("m") >= least * t["n"]))
-    scored = F.transform(near, lambda t: F.struct((2 * F.size(F.array_intersect(t["pairs"], F.col("own"))) / (t["n"] + F.col("m"))).alias("dice"), t["licence"].alias("licence")))
-    best = found.select("doc_id", F.array_max(scored).alias("best")).where(F.col("best.dice") >= dice)
-    return best.groupBy("doc_id", "best.licence").agg(F.max("best.dice").alias("dice"))
+    signs = sorted(set().union(*(telling_words(t.pairs, least) for t in known)))
+
+    def told(text: Column) -> Column:
+        return reduce(Column.__or__, (F.contains(F.lower(text), F.lit(w)) for w in signs))
+
+    def score(own: Column) -> Column:
+        m = F.size(own)
+        near = F.filter(listed, lambda t: (t["n"] >= least * m) & (m >= least * t["n"]))
+        shared = lambda t: F.size(F.array_intersect(t["pairs"], own))
+        return F.array_max(F.transform(near, lambda t: F.struct((2 * shared(t) / (t["n"] + m)).alias("dice"), t["licence"].alias("licence"))))
+
+    # Each transform names a value, so that it is computed once for each passage.
+    listed_words = F.transform(F.filter(passages(F.col("text")), told), words)
+    pairs = F.transform(F.filter(listed_words, lambda w: F.size(w) > least * low), word_pairs)
+    scores = F.transform(F.filter(pairs, lambda p: F.size(p) <= high / least), score)
+    found = docs.where(told(F.col("text"))).select("doc_id", F.explode(F.filter(scores, lambda s: s["dice"] >= dice)).alias("best"))
+    return found.groupBy("doc_id", "best.licence").agg(F.max("best.dice").alias("dice"))
 
 
 def common_templates(spark: SparkSession) -> DataFrame:
