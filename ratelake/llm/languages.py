@@ -51,13 +51,18 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, bytes]:
     """Sample text per language from ``labelled`` (text, lang), the most frequent
     language first."""
     usable = labelled.where("lang is not null and text is not null").where(F.length("text") <= SAMPLE_CHARS).select("lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    picked = usable.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
+    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    if not counts:
+        return {}
+    # A hash thins each language to a few times the sample before its texts are put in order.
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r.lang, min(1.0, 4 * sample / r["count"]))))
+    place = F.xxhash64("text")
+    thinned = usable.where(F.pmod(place, F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).withColumn("place", place)
+    first = thinned.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))).where(F.col("nth") <= sample)
     texts: dict[str, list[bytes]] = {}
-    for row in picked.orderBy("lang", F.desc("place")).toLocalIterator():
+    for row in first.orderBy("lang", F.desc("nth")).toLocalIterator():
         texts.setdefault(row.lang, []).append(plain_bytes(row.text))
-    common = labelled.where("lang is not null and text is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    return {r.lang: b" ".join(dict.fromkeys(texts[r.lang]))[-DICTIONARY_BYTES:] for r in common.toLocalIterator() if r.lang in texts}
+    return {r.lang: b" ".join(dict.fromkeys(texts[r.lang]))[-DICTIONARY_BYTES:] for r in counts if r.lang in texts}
 
 
 class Classifier:
