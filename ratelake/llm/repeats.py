@@ -191,31 +191,31 @@ def _pieces(length: int, block: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch.schema.names
-            get = {k: batch.column(names.index(k)) for k in names}
-            ns, gaps = get["n"].to_pylist(), get["gap"].to_pylist()
-            firsts = get["wanted"].to_pylist() if "wanted" in get else None
-            row, first, count, key, whole = [], [], [], [], []
-            for i, body in enumerate(get["body"]):
-                data = np.frombuffer(body.as_buffer(), np.uint8)
-                window = np.arange(ns[i]) if firsts is None else np.concatenate([np.arange(f["first"], f["first"] + f["n"]) for f in firsts[i]])
-                run = (gaps[i] - window) // block
-                start = np.flatnonzero(np.concatenate([[True], (np.diff(run) != 0) | (np.diff(window) != 1)]))
-                size = np.diff(np.append(start, len(window)))
-                at = window[start]
-                shared = gaps[i] - run[start] * block  # the last window of the full run starts here
-                row.append(np.full(len(at), i))
-                first.append(at)
-                count.append(size)
-                key.append(RollingHash(data, BASES[0]).of(shared, shared - (block - 1) + length))
-                whole.append(RollingHash(data, BASES[1]).of(at, at + size - 1 + length))
-            if not row:
+            get = dict(zip(batch.schema.names, batch.columns, strict=True))
+            bodies = get["body"].to_pylist()
+            if not bodies:
                 continue
-            rows = pa.array(np.concatenate(row))
+            # All phrases of the batch in a row; a substring's hash doesn't depend on its place.
+            data = np.frombuffer(b"".join(bodies), np.uint8)
+            size = np.fromiter(map(len, bodies), np.int64, len(bodies))
+            place, gap = np.cumsum(size) - size, get["gap"].to_numpy()
+            if "wanted" in get:
+                row = np.repeat(np.arange(len(bodies)), pc.list_value_length(get["wanted"]).to_numpy())
+                first, n = (get["wanted"].flatten().field(k).to_numpy() for k in (0, 1))
+            else:
+                row, first, n = np.arange(len(bodies)), np.zeros(len(bodies), np.int64), get["n"].to_numpy()
+            stretch = np.repeat(np.arange(len(n)), n)
+            window = np.arange(len(stretch)) - np.repeat(np.cumsum(n) - n - first, n)
+            run = (gap[row][stretch] - window) // block
+            start = np.flatnonzero(np.concatenate([[True], (np.diff(run) != 0) | (np.diff(stretch) != 0)]))
+            count, at, row = np.diff(np.append(start, len(window))), window[start], row[stretch[start]]
+            shared = place[row] + gap[row] - run[start] * block  # the last window of the full run starts here
+            key = RollingHash(data, BASES[0]).of(shared, shared - (block - 1) + length)
+            whole = RollingHash(data, BASES[1]).of(place[row] + at, place[row] + at + count - 1 + length)
+            taken = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [get[k].take(rows) for k in ("phrase", "whole_text", "copies")]
-                + [pa.array(np.concatenate(first), pa.int32()), pa.array(np.concatenate(count), pa.int32())]
-                + [pa.array(np.concatenate(key), pa.int64()), pa.array(np.concatenate(whole), pa.int64())],
+                [get[k].take(taken) for k in ("phrase", "whole_text", "copies")]
+                + [pa.array(c, k) for c, k in ((at, pa.int32()), (count, pa.int32()), (key, pa.int64()), (whole, pa.int64()))],
                 names=["phrase", "whole_text", "copies", "first", "n", "key", "whole"],
             )
 
@@ -269,7 +269,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGER
         F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"), F.coalesce("text", F.lit("")).cast("binary").alias("body")
     )
     found = texts.mapInArrow(_cutter(length, trigger), PHRASE_FIELDS)
-    parse = settled(_settle(found, F.lit(1)), "parse")
+    parse = _settle(found, F.lit(1))
+    # What is settled needs no hashes any more.
+    parse = settled(parse.withColumns({c: F.when(~F.col("same"), F.col(c)) for c in ("key", "whole", "gap")}), "parse")
     mixed = parse.where("not same")
 
     here = F.struct("doc_id", "text_hash", "start", "n", "gap")
@@ -284,10 +286,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGER
         "dictionary",
     )
 
-    runs = settled(_settle(dictionary.mapInArrow(_pieces(length, BLOCK), PIECE_FIELDS), F.col("copies")), "suffix-runs")
+    runs = _settle(dictionary.mapInArrow(_pieces(length, BLOCK), PIECE_FIELDS), F.col("copies"))
+    runs = settled(runs.select("phrase", "whole_text", "first", "n", "same"), "suffix-runs")
     open_runs = runs.where("not same").groupBy("phrase", "whole_text").agg(F.collect_list(F.struct("first", "n")).alias("wanted"))
     singles = _settle(dictionary.join(open_runs, ["phrase", "whole_text"]).mapInArrow(_pieces(length, 1), PIECE_FIELDS), F.col("copies"))
-    repeated = runs.where("same").unionByName(singles).groupBy("phrase", "whole_text").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+    repeated = runs.where("same").drop("same").unionByName(singles.select("phrase", "whole_text", "first", "n")).groupBy("phrase", "whole_text").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
 
     spread = (
         mixed.join(repeated.withColumnsRenamed({"phrase": "key", "whole_text": "whole"}), ["key", "whole"])

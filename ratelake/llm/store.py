@@ -14,5 +14,5 @@ def settled(df: DataFrame, label: str) -> DataFrame:
     twice, and a lost executor costs only its own tasks.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -30,6 +30,7 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,20 +48,21 @@ RECORD = "page_id long, payload_bytes long, payload_digest string, record_type s
 NAMES = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "payload"]
 KINDS = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
 READ_AT_ONCE = 100
+#: Compressed size that one task reads, about.
+READ_BYTES = 8 << 20
 
 
 def record_id(page_id: int | None, digest: str, place: int = 0) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}:{digest}:{place}').urn}>"
 
 
-def as_record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None, place: int = 0) -> bytes:
-    """One compressed WARC/1.1 record; a revisit if ``refers_to`` is given."""
-    revisit = refers_to is not None
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = http if revisit else http + payload
+def as_record(page_id: int | None, url: str, digest: str, size: int, payload: bytes | None, refers_to: int | None = None, place: int = 0) -> bytes:
+    """One compressed WARC/1.1 record; a revisit of page ``refers_to`` if there is no payload."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+    block = http + (payload or b"")
     sha1 = lambda raw: base64.b32encode(raw).decode()
     headers = {
-        "WARC-Type": "revisit" if revisit else "response",
+        "WARC-Type": "revisit" if payload is None else "response",
         "WARC-Record-ID": record_id(page_id, digest, place),
         "WARC-Date": DATE,
         "WARC-Target-URI": "".join(url.split()),
@@ -68,7 +70,7 @@ def as_record(page_id: int | None, url: str, payload: bytes, digest: str, refers
         "WARC-Block-Digest": f"sha1:{sha1(hashlib.sha1(block).digest())}",
         "X-Page-ID": "" if page_id is None else str(page_id),
     }
-    if revisit:
+    if payload is None:
         headers["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         headers["WARC-Refers-To"] = record_id(refers_to, digest)
         headers["X-Refers-To-Page-ID"] = str(refers_to)
@@ -79,6 +81,14 @@ def as_record(page_id: int | None, url: str, payload: bytes, digest: str, refers
     return pack.compress(head.encode() + block + b"\r\n\r\n") + pack.flush()
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the payloads, which are shuffled twice."""
+    pack = zstandard.ZstdCompressor(level=12).compress
+    for batch in batches:
+        payloads = pa.array([pack(p.as_py()) for p in batch.column(2)], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], payloads, batch.column(3)], names=batch.schema.names)
+
+
 def _filesystem(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(folder if ":/" in folder else f"file://{folder}")
 
@@ -114,17 +124,19 @@ class _Files:
 def _shard_writer(folder: str, file_bytes: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, files, seen, done = None, None, {}, []
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
-                at, page_id, url, payload, digest, keeper = (v.as_py() for v in row)
+                at, page_id, url, packed, digest, size, keeper = (v.as_py() for v in row)
                 if at != shard:
                     done += files.close() if files else []
                     shard, files = at, _Files(folder, file_bytes)
                 seen = seen if seen.get("of") == page_id else {"of": page_id}
                 place = seen[digest] = seen.get(digest, -1) + 1
                 # Of rows that repeat id and payload, the first holds the payload.
-                refers_to = keeper if keeper is not None and (keeper != page_id or place) else None
-                files.add(shard, as_record(page_id, url, payload, digest, refers_to, place))
+                revisit = keeper is not None and (keeper != page_id or place)
+                payload = None if revisit else unpack(packed)
+                files.add(shard, as_record(page_id, url, digest, size, payload, keeper, place))
         done += files.close() if files else []
         columns = list(zip(*done, strict=True)) or [[], [], []]
         yield pa.RecordBatch.from_pydict(
@@ -158,10 +170,11 @@ def write_archive(
     keepers = known.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("keeper"), F.sum("n").alias("n"))
     shards = _shards(known.groupBy("page_id").agg(F.sum(F.col("n") * F.col("size")).alias("size")), shard_bytes)
     plan = known.join(keepers.where("n > 1").select("digest", "keeper"), "digest", "left").alias("k")
-    plan = plan.join(shards.alias("s"), F.expr("k.page_id <=> s.page_id")).select("k.page_id", "k.digest", "keeper", "shard").alias("p")
+    plan = plan.join(shards.alias("s"), F.expr("k.page_id <=> s.page_id")).select("k.page_id", "k.digest", "size", "keeper", "shard").alias("p")
 
-    placed = rows.alias("r").join(plan, F.expr("r.page_id <=> p.page_id and r.digest = p.digest"))
-    placed = placed.select("shard", "r.page_id", "url", "payload", "r.digest", "keeper")
+    packed = rows.mapInArrow(_packed, rows.schema)
+    placed = packed.alias("r").join(plan, F.expr("r.page_id <=> p.page_id and r.digest = p.digest"))
+    placed = placed.select("shard", "r.page_id", "url", "payload", "r.digest", "size", "keeper")
     ordered = placed.repartition("shard").sortWithinPartitions("shard", "page_id", "digest", "url")
     ordered.mapInArrow(_shard_writer(folder, file_bytes), MANIFEST).write.parquet(f"{folder}/manifest")
 
@@ -201,8 +214,9 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                         columns[-1] = columns[-1] if payloads else [b""] * len(some)
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, KINDS, strict=True)], names=NAMES)
 
-    files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("path").repartition("path")
-    return files.mapInArrow(read, RECORD)
+    files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
+    tasks = 1 + (files.agg(F.sum("bytes")).first()[0] or 0) // READ_BYTES
+    return files.select("path").repartition(tasks, "path").mapInArrow(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
