@@ -7,14 +7,9 @@ a revised value, sometimes as an exact replay. Bronze keeps, for each
 carries it (greatest ``fetched_at``, then ``request_id``), exact repeats
 once, all columns exactly as delivered.
 
-Plan shape: the raw rows are shuffled once, hash-partitioned on
-``(series_code, Tarih, salt)``. The hot series is spread across its days,
-so no single task holds it. The de-duplication at the end needs no extra
-shuffle, because a hash partitioning on two of the columns already
-clusters equal five-column rows.
-Rows whose date text is NULL share one key per series whatever the day, so
-they are salted by delivery first; a second shuffle, over rows already
-reduced to one delivery per key, settles them.
+Plan shape: each task first drops the rows it knows to be outdated, as another
+of its rows carries the same day later. Only the rest is shuffled, so a day that
+comes in very many deliveries doesn't gather them in one task.
 """
 
 from __future__ import annotations
@@ -27,15 +22,10 @@ from pyspark.sql import functions as F
 DAY_KEY = ("series_code", "Tarih")
 
 
-def delivery_rank(time_col: str = "fetched_at", id_col: str = "request_id"):
-    """Ordering of deliveries: later time wins, then the larger id."""
-    return F.struct(F.col(time_col), F.col(id_col))
-
-
 def delivery_order_number(time_col: str = "fetched_at", id_col: str = "request_id") -> Column:
     """The delivery order as one ``decimal(38,0)``: fetch time in microseconds, then the id.
 
-    Equal order to ``delivery_rank`` but a fixed-width value, so ``max``,
+    Later time wins, then the larger id, as a fixed-width value, so ``max``,
     ``max_by`` and ``min_by`` over it plan as hash aggregates.
     """
     def dec(x):
@@ -51,7 +41,6 @@ def latest_delivery_rows(
     day_key: tuple[str, ...] = DAY_KEY,
     time_col: str = "fetched_at",
     id_col: str = "request_id",
-    null_key_salts: int = 64,
 ) -> DataFrame:
     """Keep the rows of the latest delivery per day key; exact repeats once.
 
@@ -59,38 +48,12 @@ def latest_delivery_rows(
     Deliveries never remove days they do not carry, and a request with no
     rows for a series changes nothing for it, since only rows that exist
     take part.
-
-    A day key holding a NULL gathers every such row of a series across all
-    deliveries, so it can be hot. Those rows are first spread over
-    ``null_key_salts`` groups by delivery and each group keeps its own latest
-    delivery; a second window over the reduced rows then picks the overall
-    latest, and exact repeats are dropped without another shuffle.
     """
-    rank = delivery_rank(time_col, id_col)
-    has_null = F.lit(False)
-    for c in day_key:
-        has_null = has_null | F.col(c).isNull()
-    salt = F.when(has_null, F.pmod(F.xxhash64(F.col(id_col), F.col(time_col)), F.lit(null_key_salts))).otherwise(0)
-    salted = Window.partitionBy(*[F.col(c) for c in day_key], F.col("_salt"))
-    local = (
-        raw.withColumn("_salt", salt)
-        .withColumn("_winner", F.max(rank).over(salted))
-        .where(rank == F.col("_winner"))
-        .drop("_winner", "_salt")
-    )
-    # Settle the salted groups: a key now holds at most ``null_key_salts``
-    # local winners, and complete keys hold one delivery already. These rows
-    # are few per series (one delivery per day text), so they are clustered
-    # by series alone: that serves this window, the de-duplication, and any
-    # per-series window downstream without another shuffle.
-    overall = Window.partitionBy(*[F.col(c) for c in day_key])
-    return (
-        local.repartition(F.col(day_key[0]))
-        .withColumn("_winner", F.max(rank).over(overall))
-        .where(rank == F.col("_winner"))
-        .drop("_winner")
-        .dropDuplicates()
-    )
+    latest_first = Window.partitionBy(*day_key).orderBy(F.desc(time_col), F.desc(id_col))
+    latest = raw.withColumn("_rank", F.rank().over(latest_first)).where("_rank = 1").drop("_rank")
+    # One delivery per day is left: few rows per series, so they are clustered by
+    # series, which also serves any per-series window downstream.
+    return latest.repartition(day_key[0]).dropDuplicates()
 
 
 def bronze_state(raw: DataFrame) -> DataFrame:

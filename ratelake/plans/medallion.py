@@ -67,11 +67,22 @@ def _write_counted(df: DataFrame, path: str, name: str, **kw) -> int:
     return int(obs.get["rows"])
 
 
+def merged_state(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Bronze of the series in ``new``: the latest of stored and new rows per day.
+
+    Kept in the shared folder, since the caller overwrites what it is read from.
+    """
+    carried = new.select(F.col("series_code").alias("carried")).distinct()
+    touched = stored.join(carried, stored.series_code.eqNullSafe(carried.carried), "left_semi")
+    return bronze_state(touched.unionByName(new.select(*touched.columns))).checkpoint(eager=True)
+
+
 def run_bronze(raw: DataFrame, root: str) -> StageResult:
     """Land the latest delivered rows per series and day in bronze.
 
     An empty fetch writes nothing. Bronze is partitioned by series and only
-    the series present in ``raw`` are replaced. The rows that arrived per
+    the series present in ``raw`` are rewritten, keeping the stored days that
+    ``raw`` does not carry. The rows that arrived per
     request and series are logged beside bronze, one folder per run.
     """
     t0 = time.monotonic()
@@ -80,8 +91,9 @@ def run_bronze(raw: DataFrame, root: str) -> StageResult:
             return StageResult("bronze", SKIPPED_EMPTY, 0, time.monotonic() - t0)
         run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{time.monotonic_ns() % 1_000_000:06d}"
         write_parquet(row_volume(raw), layer_path(root, f"ingest_log/run={run_id}"))
+        stored = read_bronze(raw.sparkSession, root)
         rows = _write_counted(
-            bronze_state(raw),
+            bronze_state(raw) if stored is None else merged_state(stored, raw),
             layer_path(root, "bronze"),
             "bronze",
             partition_by=["series_code"],

@@ -99,10 +99,7 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType |
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(path)
-        # A declared schema defers the listing; touch it so absence shows now.
-        df.inputFiles()
-        return df
+        return reader.parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e.getCondition() or "") or "Path does not exist" in str(e):
             return None

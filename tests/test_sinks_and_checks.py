@@ -85,7 +85,7 @@ def test_run_statuses_stop_at_first_problem(spark, scratch):
     assert [(r.stage, r.status) for r in results] == [("silver", "skipped_missing_input")]
 
 
-def test_bronze_replaces_only_series_present(spark, scratch):
+def test_bronze_keeps_days_that_an_answer_does_not_carry(spark, scratch):
     root = os.path.join(scratch, "bronze")
     a = spark.createDataFrame(
         [(1, "A", "01-01-2024", "1.0", dt.datetime(2024, 1, 2, tzinfo=UTC)),
@@ -94,4 +94,4 @@ def test_bronze_replaces_only_series_present(spark, scratch):
     medallion.run_bronze(a, root)
     medallion.run_bronze(b, root)
     got = sorted((r.series_code, r.Tarih) for r in medallion.read_bronze(spark, root).collect())
-    assert got == [("A", "02-01-2024"), ("B", "01-01-2024")]
+    assert got == [("A", "01-01-2024"), ("A", "02-01-2024"), ("B", "01-01-2024")]
