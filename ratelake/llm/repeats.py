@@ -45,6 +45,8 @@ TRIGGER = 64
 BLOCK = 8
 #: Windows hashed at a time, which bounds memory for texts of any length.
 SEGMENT = 1 << 20
+#: A run of windows travels as one number: its start, then its size in these low bits.
+MARK_BITS = 20
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -239,7 +241,8 @@ def _remover(length: int, with_text: bool):
         for batch in batches:
             marks = batch.column(2)
             bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(marks), 0).to_numpy())])
-            start, n = (marks.flatten().field(k).to_numpy() for k in (0, 1))
+            packed = marks.flatten().to_numpy()
+            start, n = packed >> MARK_BITS, packed & ((1 << MARK_BITS) - 1)
             rows = []
             for text, a, b in zip(batch.column(1), bounds, bounds[1:]):
                 data, sha, kept, at, removed, spans = memoryview(text.as_buffer() or b""), hashlib.sha256(), [], 0, 0, 0
@@ -298,7 +301,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGER
         .select("doc_id", "text_hash", (F.col("base") + F.col("run.first")).alias("start"), "run.n")
     )
     marks = parse.where("same").select("doc_id", "text_hash", "start", "n").unionByName(spread)
-    marks = marks.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
+    marks = marks.groupBy("doc_id", "text_hash").agg(F.collect_list(F.shiftleft("start", MARK_BITS).bitwiseOR(F.col("n").cast("long"))).alias("marks"))
     return _with(texts, marks, "left").select("doc_id", "body", "marks").mapInArrow(
         _remover(length, with_text), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
