@@ -2,21 +2,24 @@
 
     python -m ratelake run --tables DIR --root ROOT [--stage bronze --stage silver ...]
     python -m ratelake refresh --root ROOT --rows PATH
+    python -m ratelake fetch --root ROOT --tables DIR --with MODULE:FUNCTION
 
 ``run`` prints one status line per stage and exits non-zero when a stage
 fails; a skipped stage (empty fetch, absent input) exits zero. ``refresh``
 merges the raw rows at PATH (a Parquet folder of fetched rows) into the
-layers under ROOT as the next batch.
+layers under ROOT as the next batch. ``fetch`` sends the requests in DIR with the
+given fetch function and merges the answers in the same way.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+from importlib import import_module
 
 from pyspark.sql import SparkSession
 
-from ratelake.plans import medallion, refresh
+from ratelake.plans import fetching, medallion, refresh
 from ratelake.sources.tables import RATE_OBSERVATIONS, read_table
 
 
@@ -31,6 +34,10 @@ def main(argv: list[str] | None = None) -> int:
     ref = sub.add_parser("refresh", help="merge newly fetched rows into the layers")
     ref.add_argument("--root", required=True)
     ref.add_argument("--rows", required=True, help="Parquet folder of fetched raw rows")
+    get = sub.add_parser("fetch", help="send requests and merge the answers into the layers")
+    get.add_argument("--root", required=True)
+    get.add_argument("--tables", required=True, help="folder holding fetch_requests and series_catalog")
+    get.add_argument("--with", dest="fetch", required=True, metavar="MODULE:FUNCTION", help="the fetch function")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("ratelake").getOrCreate()
@@ -41,6 +48,13 @@ def main(argv: list[str] | None = None) -> int:
         for r in results:
             print(f"{r.stage}\t{r.status}\t{r.rows}\t{r.seconds:.3f}" + (f"\t{r.error}" if r.error else ""))
         return 1 if any(r.status == medallion.FAILED for r in results) else 0
+    if args.command == "fetch":
+        module, function = args.fetch.split(":")
+        requests, catalog = (read_table(spark, args.tables, t) for t in ("fetch_requests", "series_catalog"))
+        report = fetching.fetch_and_refresh(spark, args.root, requests, catalog, getattr(import_module(module), function))
+        for r in report.groupBy("status").agg({"rows": "sum", "*": "count"}).toLocalIterator():
+            print(*r, sep="\t")
+        return 0
     rows = spark.read.schema(RATE_OBSERVATIONS).parquet(args.rows)
     print(refresh.morning_refresh(spark, args.root, rows))
     return 0

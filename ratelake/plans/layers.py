@@ -3,7 +3,7 @@
 Two presets of one computation exist and give different answers on purpose:
 
 * the pipeline preset (``silver`` then ``gold``): drop NULL value texts,
-  parse, cast, drop NaN, lag, change to two places, then fill NULL with 0;
+  parse, cast, drop NaN, lag, change to two places, then fill NULL and NaN with 0;
 * the analysis preset: drop incomplete rows first, parse, lag, change to
   four places, fill nothing.
 
@@ -26,7 +26,7 @@ from ratelake.functions.values import (
     read_double,
     round_half_up,
 )
-from ratelake.operators.cleaning import clean_observations, filter_not_nan
+from ratelake.operators.cleaning import clean_observations, fill_zero, filter_not_nan
 from ratelake.operators.windows import with_previous, year_bucket
 
 KEYS = ("series_code",)
@@ -78,7 +78,7 @@ def gold(
     extra: Sequence[str] = (),
     tiebreak: Sequence[str] = (),
 ) -> DataFrame:
-    """Gold rule: drop NaN, previous value, two-place change, NULL to 0.0.
+    """Gold rule: drop NaN, previous value, two-place change, NULL and NaN to 0.0.
 
     Silver holds one delivery per (series, day text), so a daily series is
     bounded by the calendar whatever the raw volume; the plain per-series
@@ -94,8 +94,7 @@ def gold(
     bucket = year_bucket("obs_date") if bucketed else None
     order = (*ORDER, *tiebreak)
     df = changes(filter_not_nan(silver_df), keys=keys, places=2, on_error=on_error, bucket=bucket, order=order)
-    filled = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in MEASURES}
-    return df.withColumns(filled).select(*keys, "obs_date", *MEASURES, *extra)
+    return fill_zero(df, MEASURES).select(*keys, "obs_date", *MEASURES, *extra)
 
 
 def analysis_long(bronze: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -191,24 +191,45 @@ def run_all(spark: SparkSession, raw: DataFrame, root: str, on_error: str = "nul
 # Table-level jobs ------------------------------------------------------------
 
 
+def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows computed from the raw table, nothing written: what reports start from."""
+    return silver(bronze_state(read_table(spark, tables_dir, "rate_observations")))
+
+
+def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows computed from the raw table, nothing written."""
+    return gold(silver_rows(spark, tables_dir))
+
+
+def stored_layers(spark: SparkSession, tables_dir: str, last: str) -> str:
+    """Run the stages up to ``last`` over the raw table; returns the root of the layers."""
+    root = new_run_dir(spark, last)
+    raw = read_table(spark, tables_dir, "rate_observations")
+    results = run_stages(spark, root, raw, STAGES[: STAGES.index(last) + 1])
+    if results[-1].status == FAILED:
+        raise RuntimeError(f"{results[-1].stage} stage failed: {results[-1].error}")
+    return root
+
+
+def stored_rows(spark: SparkSession, root: str, layer: str, schema: T.StructType) -> DataFrame:
+    """A layer as stored; no rows when its stage was skipped."""
+    stored = read_parquet_or_none(spark, layer_path(root, layer), schema)
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.fieldNames())
+
+
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every fetched answer in bronze and return bronze as stored."""
-    root = new_run_dir(spark, "bronze")
-    r = run_bronze(read_table(spark, tables_dir, "rate_observations"), root)
-    if r.status == FAILED:
-        raise RuntimeError(f"bronze stage failed: {r.error}")
-    stored = read_bronze(spark, root)
-    return stored if stored is not None else spark.createDataFrame([], RATE_OBSERVATIONS)
+    return stored_rows(spark, stored_layers(spark, tables_dir, "bronze"), "bronze", RATE_OBSERVATIONS)
 
 
 def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows computed from the raw table (bronze state, then cleaning)."""
-    return silver(bronze_state(read_table(spark, tables_dir, "rate_observations")))
+    """Type and clean bronze into silver and return silver as stored."""
+    return stored_rows(spark, stored_layers(spark, tables_dir, "silver"), "silver", SILVER_SCHEMA)
 
 
 def gold_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold rows: previous value and two-place change per series, NULL filled with 0."""
-    return gold(silver_clean(spark, tables_dir))
+    """Previous value and two-place change per series, as stored in gold."""
+    return stored_rows(spark, stored_layers(spark, tables_dir, "gold"), "gold", GOLD_SCHEMA)
 
 
 def medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,13 +10,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratelake.operators import checks, history, series
 from ratelake.operators.bronze import as_known_at, bronze_state
 from ratelake.operators.cleaning import valid_observations
 from ratelake.plans import sql
 from ratelake.plans.layers import gold, silver
-from ratelake.plans.medallion import gold_features, silver_clean
+from ratelake.plans.medallion import gold_rows, silver_rows, stored_layers, stored_rows
 from ratelake.sources.tables import RATE_OBSERVATIONS, read_table, table_path
 
 UTC = dt.timezone.utc
@@ -31,7 +32,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_observations(silver_clean(spark, tables_dir))
+    return valid_observations(silver_rows(spark, tables_dir))
 
 
 def latest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of five or more unchanged non-zero values: a stuck feed."""
-    return series.stale_runs(gold_features(spark, tables_dir))
+    return series.stale_runs(gold_rows(spark, tables_dir))
 
 
 def monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest daily rise and fall per series and the days they happened."""
-    return series.change_extremes(gold_features(spark, tables_dir))
+    return series.change_extremes(gold_rows(spark, tables_dir))
 
 
 def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,8 +129,9 @@ def input_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze rows silver would turn into NULL dates or values, with a reason."""
-    return checks.quarantine_rows(bronze_state(_raw(spark, tables_dir)))
+    """Bronze rows silver turns into NULL dates or values, as stored beside silver with a reason."""
+    schema = T.StructType([*RATE_OBSERVATIONS.fields, T.StructField("reason", T.StringType())])
+    return stored_rows(spark, stored_layers(spark, tables_dir, "silver"), "quarantine/silver", schema)
 
 
 def gold_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +154,7 @@ def gold_diff_between(g1: DataFrame, g2: DataFrame) -> DataFrame:
     cols = ["series_code", "obs_date", "value", "prev_value", "change_pct"]
 
     def counted(g, tag):
-        c = g.where(F.col("obs_date").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        c = g.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
         return c.select(*[F.col(x).alias(f"{x}_{tag}") for x in cols], F.col("n").alias(f"n_{tag}"))
 
     a, b = counted(g1, "a"), counted(g2, "b")
@@ -165,17 +167,12 @@ def gold_diff_between(g1: DataFrame, g2: DataFrame) -> DataFrame:
         F.max(F.col("n_b").isNotNull()).alias("in_b"),
         F.max(~F.coalesce(F.col("n_a") == F.col("n_b"), F.lit(False))).alias("differs"),
     )
-    per_series = per_date.groupBy("series_code").agg(
-        F.count_if(F.col("in_b") & ~F.col("in_a")).alias("added"),
-        F.count_if(F.col("in_a") & ~F.col("in_b")).alias("removed"),
-        F.count_if(F.col("in_a") & F.col("in_b") & F.col("differs")).alias("changed"),
-    )
-    present = g1.select("series_code").union(g2.select("series_code")).distinct()
-    return present.join(per_series, "series_code", "left").select(
-        "series_code",
-        F.coalesce("added", F.lit(0)).alias("added"),
-        F.coalesce("removed", F.lit(0)).alias("removed"),
-        F.coalesce("changed", F.lit(0)).alias("changed"),
+    # Rows without a date count for no date, but their series is still listed.
+    dated = F.col("obs_date").isNotNull()
+    return per_date.groupBy("series_code").agg(
+        F.count_if(dated & F.col("in_b") & ~F.col("in_a")).alias("added"),
+        F.count_if(dated & F.col("in_a") & ~F.col("in_b")).alias("removed"),
+        F.count_if(dated & F.col("in_a") & F.col("in_b") & F.col("differs")).alias("changed"),
     )
 
 

@@ -20,7 +20,7 @@ from ratelake.operators.cleaning import select_series_range as select_range
 from ratelake.operators.windows import hour_bucket, with_previous
 from ratelake.plans import sql
 from ratelake.plans.layers import analysis_long
-from ratelake.plans.medallion import gold_features, silver_clean
+from ratelake.plans.medallion import gold_rows, silver_rows
 from ratelake.sources.tables import read_table
 
 
@@ -45,12 +45,12 @@ def filter_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_not_nan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows whose value is not NaN; NULL values stay."""
-    return drop_nan_rows(silver_clean(spark, tables_dir))
+    return drop_nan_rows(silver_rows(spark, tables_dir))
 
 
 def previous_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows with the previous row's value in their series (NaN kept)."""
-    return with_previous(silver_clean(spark, tables_dir), ["series_code"], ["obs_date", "value"])
+    return with_previous(silver_rows(spark, tables_dir), ["series_code"], ["obs_date", "value"])
 
 
 def previous_value_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     ``n`` rows per series and partition move.
     """
     w = Window.partitionBy("series_code").orderBy(F.col("obs_date").asc_nulls_first(), F.col("value").asc_nulls_first())
-    g = gold_features(spark, tables_dir)
+    g = gold_rows(spark, tables_dir)
     return (
         g.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)
@@ -109,7 +109,7 @@ def select_series_range(
     end: str = SELECTED_END,
 ) -> DataFrame:
     """Silver rows of some series within a date range, both ends inclusive."""
-    return select_range(silver_clean(spark, tables_dir), codes, F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+    return select_range(silver_rows(spark, tables_dir), codes, F.to_date(F.lit(start)), F.to_date(F.lit(end)))
 
 
 def analysis_preset_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,12 +139,12 @@ def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ordered_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each silver row's position in its series' chronological order (date, then value, NULL first)."""
     w = Window.partitionBy("series_code").orderBy(F.col("obs_date").asc_nulls_first(), F.col("value").asc_nulls_first())
-    return silver_clean(spark, tables_dir).withColumn("seq", F.row_number().over(w))
+    return silver_rows(spark, tables_dir).withColumn("seq", F.row_number().over(w))
 
 
 def big_moves(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
     """Gold rows whose daily change is ``threshold`` percent or more either way."""
-    return gold_features(spark, tables_dir).where(F.abs(F.col("change_pct")) >= threshold)
+    return gold_rows(spark, tables_dir).where(F.abs(F.col("change_pct")) >= threshold)
 
 
 PARSE_DATE_SQL = f"SELECT request_id, series_code, Tarih, {sql.parse_date('Tarih')} AS obs_date FROM rate_observations"
