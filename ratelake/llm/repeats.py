@@ -154,10 +154,13 @@ def _phrase_batch(ids: list, hashes: list, parts: list) -> pa.RecordBatch:
 
 def _settle(rows: DataFrame, weight: Column) -> DataFrame:
     """Keep rows whose key occurs more than once; ``same`` tells whether all
-    rows of the key cover the same text."""
+    rows of the key cover the same text.
+
+    The counts are stored first: Spark can then split a key with very many rows
+    over several tasks of the join, which it can't right above an aggregate."""
     seen = rows.groupBy("key").agg(F.sum(weight).alias("seen"), F.min("whole").alias("lo"), F.max("whole").alias("hi"))
     seen = seen.where("seen > 1").select("key", (F.col("lo") == F.col("hi")).alias("same"))
-    return rows.join(seen, "key")
+    return rows.join(settled(seen, "repeated-keys"), "key")
 
 
 def _slicer(length: int):
