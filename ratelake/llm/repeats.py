@@ -297,6 +297,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGER
     open_runs = runs.where("not same").groupBy("phrase", "whole_text").agg(F.collect_list(F.struct("first", "n")).alias("wanted"))
     singles = _settle(dictionary.join(open_runs, ["phrase", "whole_text"]).mapInArrow(_pieces(length, 1), PIECE_FIELDS), F.col("copies"))
     repeated = runs.where("same").drop("same").unionByName(singles.select("phrase", "whole_text", "first", "n")).groupBy("phrase", "whole_text").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+    repeated = settled(repeated, "repeated-runs")  # as the counts above: a frequent phrase can be split then
 
     spread = (
         mixed.join(repeated.withColumnsRenamed({"phrase": "key", "whole_text": "whole"}), ["key", "whole"])
