@@ -153,7 +153,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, run:
     asked = benchmark.select(F.col("item_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
     asked = settled(_window_rows(asked, window, None), "questions")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
-    hits = _window_rows(texts, window, _bit_table(asked.select("hash"))).distinct()
+    # Stored, as lengths and slots below both start from them: texts are read once.
+    hits = settled(_window_rows(texts, window, _bit_table(asked.select("hash"))).distinct(), "shared-windows")
     sizes = asked.groupBy(F.col("id").alias("item_id"), F.col("text_key").alias("item_key")).agg(F.count("*").alias("item_windows"))
 
     questions = asked.select("hash", F.col("id").alias("item_id"), F.col("text_key").alias("item_key"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
