@@ -145,8 +145,9 @@ def _rooted(docs: DataFrame, shingle: int, distance: int, segments: int) -> Data
     """(doc_id, text_key, bits, root) of each row; linked rows share a root."""
     marked = settled(fingerprints(docs, shingle), "fingerprints")
     # Few bytes that become many rows: a fixed number of partitions keeps all cores busy.
+    # They are dealt in turn, as Spark would drop a second shuffle by the same column.
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tried = _lookups(marked.select("bits").distinct().repartition(spread, "bits"), distance, segments)
+    tried = _lookups(marked.select("bits").distinct().repartition(spread), distance, segments)
     # A value matters only where some fingerprint has it and another looks it up.
     shared = tried.groupBy("segment", "value").agg(F.count("*").alias("n"), F.min("near").alias("near")).where("n > 1 and not near")
     meeting = tried.join(shared.select("segment", "value"), ["segment", "value"], "left_semi").select("segment", "value", "bits")
