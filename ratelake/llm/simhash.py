@@ -137,7 +137,8 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANC
     """Per row of ``docs`` (doc_id, text): doc_id, fingerprint in 16 lowercase hex
     digits, and component_id, the smallest doc_id its links can reach."""
     named = _rooted(docs, shingle, distance, segments)
-    names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # Stored, so that Spark can split a very large group over several tasks of the join.
+    names = settled(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "groups")
     return named.join(names, "root").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
