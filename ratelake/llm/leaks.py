@@ -1,20 +1,25 @@
 """Benchmark questions in training texts, also with other names and numbers.
 
-Texts and questions become templates: numbers, units and names turn into typed
-placeholders, other words are put in lower case, and punctuation is dropped.
-Windows of ``window`` template words are hashed and joined. Windows of one text
-and one question that lie at the same distance belong to one passage. A passage
-counts if it holds ``run`` template words or the whole question, and if its
-slots are consistent: wherever the question repeats a name, number or unit, the
-text repeats its own.
+Questions are looked for in two forms. The verbatim form is the words in lower
+case without punctuation; in scripts that put no spaces between words, each
+character counts as a word. In the template form, numbers, units and names are
+replaced by typed placeholders.
+
+Windows of ``window`` words of each form are hashed and joined. Windows of one text
+and one question that lie at the same distance belong to one passage. A verbatim
+passage counts if it holds the whole question; a question shorter than ``window``
+is one window of its own length. A template passage counts if it holds ``run``
+words or the whole question, and if its slots are consistent: wherever the question
+repeats a name, number or unit, the text repeats its own.
 
 Before the join, a bit table of the questions' windows discards most windows of
 texts where they are made. Its size is bounded, whatever the number of questions;
 what it lets through by chance, the join drops.
 
-Odd rows: NULL and empty texts contain nothing, and NULL or shorter questions
-than ``window`` words are never found. Questions that repeat are each reported.
-Repeated rows with the same id are reported once. Extra columns are ignored.
+Odd rows: NULL and empty texts contain nothing, and NULL questions and those without
+a word are never found. A question of one or two words is found in every text that
+has them in a row. Questions that repeat are each reported. Repeated rows with the
+same id are reported once. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -40,6 +45,10 @@ MOST_BITS = 1 << 27
 #: White space and ASCII punctuation separate words.
 APART = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 MARKS = re.compile(r"\W+")
+#: So do other spaces and punctuation.
+SIGNS = re.compile("[\u00a0-\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u3020\u30fb\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters.
+SPACELESS = re.compile("[\u0e00-\u109f\u1780-\u17ff\u1950-\u19df\u3005-\u3007\u3040-\u30fa\u30fc-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 DIGIT = re.compile(r"\d")
 #: Words for units, one or many.
 UNITS = frozenset(
@@ -56,79 +65,112 @@ OPENERS = frozenset(
 REMEMBERED = 1_000_000
 
 
-class Templates(dict):
-    """Template words met so far: a word in UTF-8 to its code, odd for a placeholder."""
+class Codes(dict):
+    """Words met so far: a word in UTF-8 to its hash, whose two lowest bits tell the placeholder."""
 
     def __missing__(self, word: bytes) -> int:
-        plain = MARKS.sub("", word.decode())
-        low = plain.lower()
+        plain = MARKS.sub("", word.decode()) or word.decode()
+        low = plain.casefold()
         if DIGIT.search(plain):
-            kind = "number"
+            kind = NUMBER
         elif low in UNITS:
-            kind = "unit"
+            kind = UNIT
         elif plain[:1].isupper() and plain[1:].islower() and low not in OPENERS:
-            kind = "name"
+            kind = NAME
         else:
-            kind = None
-        code = xxh64_intdigest(kind or low, 1 if kind else 0) >> 2 << 1 | (kind is not None)
+            kind = 0
+        code = xxh64_intdigest(low) >> 3 << 2 | kind
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = code
         return code
 
 
-TEMPLATES = Templates()
+NUMBER, UNIT, NAME = 1, 2, 3
+CODES = Codes()
 
 
-def windows(text: bytes, window: int) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """Words, the first word of each usable window, its hash, and which words are placeholders."""
+def coded(text: bytes) -> tuple[list[bytes], np.ndarray]:
+    """The words of a text and their codes."""
+    if not text.isascii():
+        text = SPACELESS.sub(r" \g<0> ", SIGNS.sub(" ", text.decode(errors="replace"))).encode()
     words = text.translate(APART).split()
-    codes = np.fromiter(map(TEMPLATES.__getitem__, words), np.int64, len(words)).view(np.uint64)
-    slots = (codes & np.uint64(1)).astype(bool)
-    n = len(words) - window + 1
-    if n <= 0:
-        return words, np.empty(0, np.int64), np.empty(0, np.int64), slots
-    hashes = np.zeros(n, np.uint64)
-    for i in range(window):
-        hashes = (hashes ^ codes[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
+    return words, np.fromiter(map(CODES.__getitem__, words), np.int64, len(words)).view(np.uint64)
+
+
+def rolled(codes: np.ndarray, window: int, seed: int) -> Iterator[np.ndarray]:
+    """Hashes of all runs of one code, of two, and so on up to ``window``."""
+    hashes = np.full(len(codes), seed, np.uint64)
+    for i in range(min(window, len(codes))):
+        hashes = (hashes[: len(codes) - i] ^ codes[i:]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
+        yield hashes.view(np.int64)
+
+
+def template_windows(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word of each usable window of the template, its hash, and which words are placeholders."""
+    kinds = codes & np.uint64(3)
+    slots = kinds > 0
+    if len(codes) < window:
+        return np.empty(0, np.int64), np.empty(0, np.int64), slots
+    *_, hashes = rolled(np.where(slots, kinds, codes), window, 1)
     filled = np.concatenate([[0], np.cumsum(slots)])
-    at = np.flatnonzero(window - (filled[window:] - filled[:n]) >= min(PLAIN, window))
-    return words, at, hashes[at].view(np.int64), slots
+    at = np.flatnonzero(window - (filled[window:] - filled[:-window]) >= min(PLAIN, window))
+    return at, hashes[at], slots
 
 
-HIT_FIELDS = "id long, text_key long, place int, hash long, slots array<string>"
+HIT_FIELDS = "id long, text_key long, place int, hash long, slots array<string>, size int, least int"
 
 
-def _window_rows(rows: DataFrame, window: int, bits: pa.Buffer | None) -> DataFrame:
-    """The windows of ``rows`` (id, text_key, text) that the bit table knows, with
-    the values in their slots."""
-    table = rows.sparkSession.sparkContext.broadcast(bits)
+def _window_rows(rows: DataFrame, window: int, run: int, asked: tuple[bytes, set[int]] | None) -> DataFrame:
+    """The windows of ``rows`` (id, text_key, text) with their number of words
+    (``size``), the values in their slots (NULL for verbatim ones), and how many
+    windows a passage of this form needs (``least``).
+
+    Without ``asked`` these are the windows of questions; with the questions' bit
+    table and verbatim sizes, those of texts that the table knows."""
+    shared = rows.sparkSession.sparkContext.broadcast(asked)
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, sizes = shared.value or (None, None)
+        known = None if bits is None else np.frombuffer(bits, np.uint8)
+
+        def asked_for(found: np.ndarray) -> np.ndarray:
+            if known is None:
+                return np.arange(len(found))
+            bit = found & (len(known) * 8 - 1)
+            return np.flatnonzero(known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = None if table.value is None else np.frombuffer(table.value, np.uint8)
         for batch in batches:
-            row, places, hashes, values = [], [], [], []
+            parts, values = [], []
             for i, text in enumerate(batch.column(2)):
-                words, at, found, slots = windows(text.as_py() or b"", window)
-                if known is not None:
-                    bit = found & (len(known) * 8 - 1)
-                    hit = known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
-                    at, found = at[hit], found[hit]
-                for place in at.tolist():
+                words, codes = coded(text.as_py() or b"")
+                at, found, slots = template_windows(codes, window)
+                hit = asked_for(found)
+                for place in at[hit].tolist():
                     values.append([w.decode().lower() for w, s in zip(words[place : place + window], slots[place : place + window]) if s])
-                row += [i] * len(at)
-                places.append(at)
-                hashes.append(found)
-            if row:
-                taken = pa.array(row)
+                if len(hit):
+                    parts.append((i, at[hit], found[hit], window, min(run - window + 1, len(at))))
+                for size, found in enumerate(rolled(codes & ~np.uint64(3), window, 2), 1):
+                    if size in (sizes or {min(window, len(words))}):
+                        hit = asked_for(found)
+                        if size < window:  # Each is a whole question, so one of a kind is enough.
+                            hit = hit[np.unique(found[hit], return_index=True)[1]]
+                        if len(hit):
+                            parts.append((i, hit, found[hit], size, len(found)))
+                            values += [None] * len(hit)
+            if parts:
+                row, places, hashes, size, least = zip(*parts, strict=True)
+                counts = [len(p) for p in places]
+                taken = pa.array(np.repeat(row, counts))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(taken), batch.column(1).take(taken), pa.array(np.concatenate(places), pa.int32())]
-                    + [pa.array(np.concatenate(hashes), pa.int64()), pa.array(values, pa.list_(pa.string()))],
-                    names=["id", "text_key", "place", "hash", "slots"],
+                    + [pa.array(np.concatenate(hashes), pa.int64()), pa.array(values, pa.list_(pa.string()))]
+                    + [pa.array(np.repeat(c, counts), pa.int32()) for c in (size, least)],
+                    names=["id", "text_key", "place", "hash", "slots", "size", "least"],
                 )
 
-    return rows.mapInArrow(run, HIT_FIELDS)
+    return rows.mapInArrow(made, HIT_FIELDS)
 
 
 def _bit_table(hashes: DataFrame) -> bytes:
@@ -148,31 +190,32 @@ def _bit_table(hashes: DataFrame) -> bytes:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, run: int = RUN) -> DataFrame:
     """Pairs of a text of ``docs`` (doc_id, text) and a question of ``benchmark``
     (item_id, text) in it: doc_id, text_key (xxhash64 of the text), item_id,
-    n_words (template words of the longest common passage) and exact (whether names
+    n_words (words of the longest common passage) and exact (whether names
     and numbers are the question's own)."""
     asked = benchmark.select(F.col("item_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
-    asked = settled(_window_rows(asked, window, None), "questions")
+    asked = settled(_window_rows(asked.distinct(), window, run, None), "questions")
+    sizes = {r["size"] for r in asked.where("slots is null").select("size").distinct().collect()}
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
+    found = _window_rows(texts, window, run, (_bit_table(asked.select("hash")), sizes)).drop("size", "least")
     # Stored, as lengths and slots below both start from them: texts are read once.
-    hits = settled(_window_rows(texts, window, _bit_table(asked.select("hash"))).distinct(), "shared-windows")
-    sizes = asked.groupBy(F.col("id").alias("item_id"), F.col("text_key").alias("item_key")).agg(F.count("*").alias("item_windows"))
+    hits = settled(found.distinct(), "shared-windows")
 
-    questions = asked.select("hash", F.col("id").alias("item_id"), F.col("text_key").alias("item_key"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-    met = hits.join(questions, "hash").withColumn("shift", F.col("place") - F.col("item_place"))
-    passage = ["id", "text_key", "item_id", "item_key", "shift"]
-    filled = met.select(*passage, "item_place", F.explode_outer(F.arrays_zip("item_slots", "slots")).alias("slot"))
+    questions = asked.select(
+        "hash", "size", "least", F.col("id").alias("item_id"), F.col("text_key").alias("item_key"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots")
+    )
+    met = hits.join(questions, "hash").withColumns({"shift": F.col("place") - F.col("item_place"), "verbatim": F.col("item_slots").isNull()})
+    passage = ["id", "text_key", "item_id", "item_key", "verbatim", "shift"]
+    filled = met.where("not verbatim").select(*passage, F.explode_outer(F.arrays_zip("item_slots", "slots")).alias("slot"))
     # Per passage and value of the question, the text must have one value.
     values = filled.groupBy(*passage, "slot.item_slots").agg(F.min("slot.slots").alias("low"), F.max("slot.slots").alias("high"))
     sound = values.groupBy(*passage).agg(
         F.min(F.col("low").eqNullSafe(F.col("high"))).alias("consistent"), F.min(F.col("low").eqNullSafe(F.col("item_slots"))).alias("exact")
     )
-    lengths = met.groupBy(*passage).agg(F.count("*").alias("n"))
+    lengths = met.groupBy(*passage).agg(F.count("*").alias("n"), F.max("size").alias("size"), F.max("least").alias("least")).where("n >= least")
     same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in passage]
-    joined = lengths.alias("a").join(sound.alias("b"), same).select("a.*", "consistent", "exact")
-    joined = joined.alias("a").join(sizes.alias("b"), F.expr("a.item_id <=> b.item_id and a.item_key = b.item_key")).select("a.*", "item_windows")
-    enough = joined.where("consistent").where(F.col("n") >= F.least(F.lit(run - window + 1), F.col("item_windows")))
+    enough = lengths.alias("a").join(sound.alias("b"), same, "left").where("a.verbatim or consistent").select("a.*", F.expr("a.verbatim or exact").alias("exact"))
     return enough.groupBy(F.col("id").alias("doc_id"), "text_key", "item_id").agg(
-        (F.max("n") + window - 1).alias("n_words"), F.max("exact").alias("exact")
+        F.max(F.col("n") + F.col("size") - 1).alias("n_words"), F.max("exact").alias("exact")
     )
 
 

@@ -43,11 +43,30 @@ def test_copies_and_other_values(spark):
     items = [(10, QUESTION), (11, None), (12, "Too short"), (13, "what is the sum of all even numbers here")]
     docs, items = tables(spark, docs, items)
     got = {(r.doc_id, r.item_id): (r.n_words, r.exact) for r in find_leaks(docs, items).collect()}
-    assert got.keys() == {(1, 10), (2, 10), (None, 10), (9, 13)}
+    assert got.keys() == {(1, 10), (2, 10), (7, 10), (None, 10), (9, 13)}
     assert got[1, 10][1] and not got[2, 10][1]
     kept = without_leaks(docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7, 8]
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 8]
+
+
+def test_questions_without_usable_windows(spark):
+    items = [
+        (1, "What is the capital of France?"),
+        (2, "Evaluate 12 + 7 * 3 - 5 / 2 + 9 * 4"),
+        (3, "中国的首都是哪里？"),
+        (4, "...?"),
+        (5, "เมืองหลวง"),
+    ]
+    docs = [
+        (1, noise(1) + " what is the capital of FRANCE " + noise(2) + " What is the capital of France?"),
+        (2, "Now evaluate 12 + 7 * 3 - 5 / 2 + 9 * 4."),
+        (3, "问题：中国的首都是哪里？北京。"),
+        (4, "What is the capital of Spain? Evaluate 12 + 7 * 3 - 5 / 2 + 9 * 8. 中国的首都是北京。"),
+        (5, "ชื่อเมืองหลวงคือ"),
+    ]
+    found = find_leaks(*tables(spark, docs, items)).collect()
+    assert {(r.doc_id, r.item_id, r.n_words) for r in found} == {(1, 1, 6), (2, 2, 8), (3, 3, 8), (5, 5, 9)}
 
 
 def test_empty_tables(spark):
