@@ -6,11 +6,11 @@ character counts as a word. In the template form, numbers, units and names are
 replaced by typed placeholders.
 
 Windows of ``window`` words of each form are hashed and joined. Windows of one text
-and one question that lie at the same distance belong to one passage. A verbatim
-passage counts if it holds the whole question; a question shorter than ``window``
-is one window of its own length. A template passage counts if it holds ``run``
-words or the whole question, and if its slots are consistent: wherever the question
-repeats a name, number or unit, the text repeats its own.
+and one question that lie at the same distance belong to one passage. A passage
+counts if it holds ``run`` words (twice as many characters) or the whole question; a
+question shorter than ``window`` is one window of its own length. The slots of a
+template passage must also be consistent: wherever the question repeats a name,
+number or unit, the text repeats its own.
 
 Before the join, a bit table of the questions' windows discards most windows of
 texts where they are made. Its size is bounded, whatever the number of questions;
@@ -119,6 +119,11 @@ def template_windows(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.nda
     return at, hashes[at], slots
 
 
+def run_length(words: list[bytes], run: int) -> int:
+    """``run``, or twice that for questions mostly of single characters, as these say less than words."""
+    return run * 2 if 2 * sum(SPACELESS.match(w.decode()) is not None for w in words) > len(words) else run
+
+
 HIT_FIELDS = "id long, text_key long, place int, hash long, slots array<string>, size int, least int"
 
 
@@ -145,19 +150,20 @@ def _window_rows(rows: DataFrame, window: int, run: int, asked: tuple[bytes, set
             parts, values = [], []
             for i, text in enumerate(batch.column(2)):
                 words, codes = coded(text.as_py() or b"")
+                needed = run if known is not None else run_length(words, run)
                 at, found, slots = template_windows(codes, window)
                 hit = asked_for(found)
                 for place in at[hit].tolist():
                     values.append([w.decode().lower() for w, s in zip(words[place : place + window], slots[place : place + window]) if s])
                 if len(hit):
-                    parts.append((i, at[hit], found[hit], window, min(run - window + 1, len(at))))
+                    parts.append((i, at[hit], found[hit], window, min(needed - window + 1, len(at))))
                 for size, found in enumerate(rolled(codes & ~np.uint64(3), window, 2), 1):
                     if size in (sizes or {min(window, len(words))}):
                         hit = asked_for(found)
                         if size < window:  # Each is a whole question, so one of a kind is enough.
                             hit = hit[np.unique(found[hit], return_index=True)[1]]
                         if len(hit):
-                            parts.append((i, hit, found[hit], size, len(found)))
+                            parts.append((i, hit, found[hit], size, min(needed - window + 1, len(found))))
                             values += [None] * len(hit)
             if parts:
                 row, places, hashes, size, least = zip(*parts, strict=True)

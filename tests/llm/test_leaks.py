@@ -69,6 +69,15 @@ def test_questions_without_usable_windows(spark):
     assert {(r.doc_id, r.item_id, r.n_words) for r in found} == {(1, 1, 6), (2, 2, 8), (3, 3, 8), (5, 5, 9)}
 
 
+def test_long_copies_with_one_changed_value(spark):
+    question = QUESTION + " Explain each step of the way in full sentences and then write the final answer on a line of its own."
+    changed = question.replace("gives 5 pears", "gives 6 pears")
+    chinese = "小明在星期一去市场买了苹果和梨，然后把其中的一些梨送给了他的好朋友，请问他最后带回家多少水果？"
+    docs = [(1, noise(1) + " " + changed), (2, chinese[:30]), (3, chinese[:16])]
+    found = find_leaks(*tables(spark, docs, [(1, question), (2, chinese)])).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2)}
+
+
 def test_empty_tables(spark):
     docs, items = tables(spark, [], [])
     assert find_leaks(docs, items).count() == 0
