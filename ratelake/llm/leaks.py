@@ -3,7 +3,8 @@
 Questions are looked for in two forms. The verbatim form is the words in lower
 case without punctuation; in scripts that put no spaces between words, each
 character counts as a word. In the template form, numbers, units and names are
-replaced by typed placeholders.
+replaced by typed placeholders. Neighbouring numbers share one placeholder, and so do
+neighbouring names: ``1,250`` can stand for ``900``, and ``Mary Ann`` for ``Alice``.
 
 Windows of ``window`` words of each form are hashed and joined. Windows of one text
 and one question that lie at the same distance belong to one passage. A passage
@@ -107,16 +108,21 @@ def rolled(codes: np.ndarray, window: int, seed: int) -> Iterator[np.ndarray]:
         yield hashes.view(np.int64)
 
 
-def template_windows(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first word of each usable window of the template, its hash, and which words are placeholders."""
+def template_windows(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The place of each usable window of the template, its hash, which template
+    words are placeholders, and where each begins in the text."""
     kinds = codes & np.uint64(3)
+    again = np.zeros(len(codes), bool)
+    again[1:] = (kinds[1:] == kinds[:-1]) & ((kinds[1:] == NUMBER) | (kinds[1:] == NAME))
+    starts = np.flatnonzero(~again)
+    kinds = kinds[starts]
     slots = kinds > 0
-    if len(codes) < window:
-        return np.empty(0, np.int64), np.empty(0, np.int64), slots
-    *_, hashes = rolled(np.where(slots, kinds, codes), window, 1)
+    if len(starts) < window:
+        return np.empty(0, np.int64), np.empty(0, np.int64), slots, starts
+    *_, hashes = rolled(np.where(slots, kinds, codes[starts]), window, 1)
     filled = np.concatenate([[0], np.cumsum(slots)])
     at = np.flatnonzero(window - (filled[window:] - filled[:-window]) >= min(PLAIN, window))
-    return at, hashes[at], slots
+    return at, hashes[at], slots, starts
 
 
 def run_length(words: list[bytes], run: int) -> int:
@@ -151,10 +157,12 @@ def _window_rows(rows: DataFrame, window: int, run: int, asked: tuple[bytes, set
             for i, text in enumerate(batch.column(2)):
                 words, codes = coded(text.as_py() or b"")
                 needed = run if known is not None else run_length(words, run)
-                at, found, slots = template_windows(codes, window)
+                at, found, slots, starts = template_windows(codes, window)
                 hit = asked_for(found)
+                ends = np.append(starts[1:], len(words))
                 for place in at[hit].tolist():
-                    values.append([w.decode().lower() for w, s in zip(words[place : place + window], slots[place : place + window]) if s])
+                    filled = np.flatnonzero(slots[place : place + window]) + place
+                    values.append([b" ".join(words[starts[k] : ends[k]]).decode().lower() for k in filled])
                 if len(hit):
                     parts.append((i, at[hit], found[hit], window, min(needed - window + 1, len(at))))
                 for size, found in enumerate(rolled(codes & ~np.uint64(3), window, 2), 1):

@@ -78,6 +78,15 @@ def test_long_copies_with_one_changed_value(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2)}
 
 
+def test_values_written_in_other_ways(spark):
+    question = "When Alice has paid 900 euros for the old red car she still owes 40 euros to Peter and wants to know how much she has left"
+    other = question.replace("Alice", "Mary Ann").replace("900", "1,250").replace("40", "2.5").replace("Peter", "Hugo van Dam")
+    part = " ".join(question.split()[:16])
+    docs = [(1, other), (2, noise(2) + " " + part.upper()), (3, part.lower() + " " + noise(3)), (4, " ".join(question.split()[:10]).upper())]
+    found = find_leaks(*tables(spark, docs, [(1, question)])).collect()
+    assert {(r.doc_id, r.exact) for r in found} == {(1, False), (2, True), (3, True)}
+
+
 def test_empty_tables(spark):
     docs, items = tables(spark, [], [])
     assert find_leaks(docs, items).count() == 0
