@@ -9,10 +9,10 @@ languages, and is rejected.
 Texts are put in lower case and stripped of ASCII digits and punctuation first,
 then compressed in blocks, since a long text would otherwise teach the
 compressor its own language. Every block of the whole text counts. Equal
-outputs, as very short texts give, go to the language with more labelled texts.
+outputs, as very short texts give, go to the language with more different labelled texts.
 
-Dictionaries are fitted on a bounded sample: per language at most ``SAMPLE`` texts
-of at most ``SAMPLE_CHARS`` characters, picked by a hash of the text.
+Dictionaries are fitted on a bounded sample: per language at most ``SAMPLE`` different
+texts, picked by a hash. Of longer texts the first ``SAMPLE_CHARS`` characters count.
 
 Odd rows: texts that are NULL or have no letter get ``und`` and score 0, and are
 rejected. Labels that are NULL teach nothing. Without any labelled text all
@@ -30,6 +30,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratelake.llm.store import settled
+
 UNKNOWN = "und"
 SAMPLE = 400
 SAMPLE_CHARS = 8192
@@ -50,17 +52,20 @@ def plain_bytes(text: str) -> bytes:
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, bytes]:
     """Sample text per language from ``labelled`` (text, lang), the most frequent
     language first."""
-    usable = labelled.where("lang is not null and text is not null").where(F.length("text") <= SAMPLE_CHARS).select("lang", "text")
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    text = F.substring("text", 1, SAMPLE_CHARS)
+    usable = labelled.where("lang is not null and text is not null").select("lang", text.alias("text"), F.xxhash64(text).alias("place"))
+    # Copies are put together by their hashes first, so that they crowd out no other text.
+    different = settled(usable.select("lang", "place").distinct(), "labelled-texts")
+    counts = different.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not counts:
         return {}
-    # A hash thins each language to a few times the sample before its texts are put in order.
+    # The hash thins each language to a few times the sample before its texts are put in order.
     share = F.create_map(*(F.lit(x) for r in counts for x in (r.lang, min(1.0, 4 * sample / r["count"]))))
-    place = F.xxhash64("text")
-    thinned = usable.where(F.pmod(place, F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).withColumn("place", place)
-    first = thinned.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))).where(F.col("nth") <= sample)
+    thinned = different.where(F.pmod("place", F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    picked = thinned.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("place"))).where(F.col("nth") <= sample)
+    first = usable.join(F.broadcast(picked), ["lang", "place"]).select("lang", "nth", "text").distinct()
     texts: dict[str, list[bytes]] = {}
-    for row in first.orderBy("lang", F.desc("nth")).toLocalIterator():
+    for row in first.orderBy("lang", F.desc("nth"), "text").toLocalIterator():
         texts.setdefault(row.lang, []).append(plain_bytes(row.text))
     return {r.lang: b" ".join(dict.fromkeys(texts[r.lang]))[-DICTIONARY_BYTES:] for r in counts if r.lang in texts}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from ratelake.llm.chats import format_chats
-from ratelake.llm.languages import document_languages, identify, in_known_language
+from ratelake.llm.languages import document_languages, fit, identify, in_known_language
 from ratelake.llm.licences import common_templates, licence_statements
 
 
@@ -80,6 +80,15 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert in_known_language(docs).count() > 0.97 * docs.count()
 
 
+def test_copies_and_long_texts_leave_room_to_learn(spark):
+    copies = spark.range(200_000).selectExpr("'one text again and again' as text", "'en' as lang")
+    texts = [f"text of {a}{b}" for a in "abcde" for b in "vwxyz"]
+    others = spark.createDataFrame([(t, "en") for t in texts] + [("lange teksten " * 1000, "nl")], "text string, lang string")
+    samples = fit(copies.union(others))
+    assert all(t.encode() in samples["en"] for t in [*texts, "one text again and again"])
+    assert samples["nl"].startswith(b"lange teksten")
+
+
 def test_odd_texts_have_no_language(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("text", "doc_id", "lang")
     odd = spark.createDataFrame([(None, 10001, "en"), ("", 10002, "en"), ("12 .", 10003, None), (None, None, None)], docs.schema)
