@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import textwrap
 
 from ratelake.llm.chats import format_chats
 from ratelake.llm.languages import document_languages, fit, identify, in_known_language
@@ -28,8 +30,6 @@ def test_chats_keep_the_longest_snapshot(spark):
 
 
 def dice(a, b):
-    import re
-
     pairs = lambda t: {(x, y) for w in [re.findall(r"[^\W_]+", t.lower())] for x, y in zip(w, w[1:])}
     p, q = pairs(a), pairs(b)
     return 2 * len(p & q) / (len(p) + len(q)) if p or q else 0
@@ -47,9 +47,11 @@ def test_licences_match_every_pair(spark):
         docs.append((i, " ".join(words)))
     want = set()
     for i, text in docs:
-        score, licence = max((dice(text, t), name) for name, t in templates)
-        if score >= 0.8:
-            want.add((i, licence, round(score, 9)))
+        best = {}
+        for passage in [text, *re.split(r"(?<=[.!?:])\s+", text)]:
+            score, licence = max((dice(passage, t), name) for name, t in templates)
+            best[licence] = max(score, best.get(licence, 0))
+        want |= {(i, licence, round(score, 9)) for licence, score in best.items() if score >= 0.8}
     assert 20 < len(want) < 80
     table = spark.createDataFrame([(t, i, "x") for i, t in docs], "text string, doc_id long, licence string")
     got = {(r.doc_id, r.licence, round(r.dice, 9)) for r in licence_statements(table, common_templates(spark)).collect()}
@@ -64,6 +66,26 @@ def test_wrapped_and_odd_licence_texts(spark):
     assert got == [(0, "MIT"), (1, "Apache-2.0"), (1, "MIT"), (4, "MIT")]
 
 
+def test_licences_in_comments_lines_and_footers(spark):
+    templates = [tuple(r) for r in common_templates(spark).collect()]
+    mit = max((t for name, t in templates if name == "MIT"), key=len)
+    gpl = max((t for name, t in templates if name == "GPL-2.0-or-later"), key=len)
+
+    def block(text, mark):
+        parts = text.replace("conditions: ", "conditions:\n").replace("version. ", "version.\n").replace("SOFTWARE. ", "SOFTWARE.\n").split("\n")
+        return f"\n{mark}\n".join("\n".join(f"{mark} {line}" for line in textwrap.wrap(p, 70)) for p in ["Copyright 2020 Foo", *parts])
+
+    rows = [
+        (1, "/*\n" + block(mit, " *") + "\n */\nint main;"),
+        (2, block(gpl, "#") + "\nimport os"),
+        (3, "MIT License Copyright (c) 2020 Foo " + mit),
+        (4, "(c) 2020 Foo. Licensed under the MIT License. All rights reserved."),
+        (5, "(c) 2020 Foo. Not licensed under any terms. All rights reserved."),
+    ]
+    found = licence_statements(spark.createDataFrame(rows, "doc_id long, text string"), common_templates(spark)).collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(1, "MIT"), (2, "GPL-2.0-or-later"), (3, "MIT"), (4, "MIT")}
+
+
 def test_native_operators_run_no_python(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     turns = spark.read.parquet(f"{sf0001}/conversations.parquet")
