@@ -21,11 +21,11 @@ get ``und``. Repeated rows each get a row. Extra columns are ignored.
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ BLOCK = 4096
 LEVEL = 6
 #: Least share by which the best output must be smaller than the next.
 MARGIN = 0.002
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 SIGNS = string.punctuation.encode() + string.digits.encode()
 
 
@@ -95,17 +95,19 @@ def predict(docs: DataFrame, samples: dict[str, bytes], carry: list[str]) -> Dat
     """lang_pred and score (0 to 1) of each row of ``docs``, and the columns
     ``carry`` as carried_0 and so on, so that no name clashes."""
     names = [f"carried_{i}" for i in range(len(carry))]
+    # A text that is carried is sent once.
+    place = carry.index("text") if "text" in carry else len(carry)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = Classifier(samples)
         for batch in batches:
-            found = [classifier.classify(t.as_py()) for t in batch.column(len(carry))]
+            found = [classifier.classify(t.as_py()) for t in batch.column(place)]
             languages, scores = zip(*found, strict=True) if found else ((), ())
             more = [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *more], names=[*names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(carry)], *more], names=[*names, "lang_pred", "score"])
 
-    kept = docs.select(*(F.col(c).alias(n) for c, n in zip(carry, names, strict=True)), "text")
-    fields = [f"{f.name} {f.dataType.simpleString()}" for f in kept.schema[:-1]]
+    kept = docs.select(*(F.col(c).alias(n) for c, n in zip(carry, names, strict=True)), *(["text"] if place == len(carry) else []))
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in kept.schema[: len(carry)]]
     return kept.mapInArrow(run, ", ".join([*fields, "lang_pred string", "score double"]))
 
 

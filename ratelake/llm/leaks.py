@@ -63,7 +63,7 @@ OPENERS = frozenset(
     " on one or our she so some suppose that the their then there these they this to two was we were what when where which while"
     " who why will with would you your".split()
 )
-REMEMBERED = 1_000_000
+REMEMBERED = 100_000
 
 
 class Codes(dict):

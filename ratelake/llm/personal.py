@@ -11,7 +11,9 @@ Only chunks with a digit or an @ can be labelled. Text between them separates
 runs that do not influence each other, so most of a text needs no decoding.
 
 Spans are in code points, their end exclusive. Spans of the patterns always stay;
-an added span never overlaps one.
+an added span never overlaps one, and keeps the number rules of its kind: parts of an IP
+address up to 255, card numbers with 14 to 19 digits and a right check digit, phone
+numbers with 7 to 15 digits.
 
 Odd rows: NULL counts as empty, and empty texts have no spans. Repeated rows
 each get a row. Extra columns are ignored.
@@ -268,6 +270,16 @@ def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
+def plausible(kind: int, text: str) -> bool:
+    """Whether an added span keeps the number rules of its kind; phone numbers may lack the country code."""
+    if kind == KINDS.index("email"):
+        return "@" in text
+    if kind == KINDS.index("ip"):
+        return any(k == kind and b - a == len(text) for a, k, b in well_formed(text))
+    digits = [int(d) for d in DIGITS.findall(text)]
+    return 14 <= len(digits) <= 19 and luhn(digits) if kind == KINDS.index("card") else 7 <= len(digits) <= 15
+
+
 def all_spans(texts: list[str]) -> list[tuple[list, list]]:
     """Per text: the spans of the patterns, and all spans."""
     model = tagger()
@@ -283,7 +295,7 @@ def all_spans(texts: list[str]) -> list[tuple[list, list]]:
                 end += 1
             if tags[at]:
                 start, stop = _trimmed(texts[i], run[at][0], run[end - 1][1])
-                if start < stop:
+                if start < stop and plausible(tags[at] - 1, texts[i][start:stop]):
                     added[i].append((start, tags[at] - 1, stop))
             at = end
     out = []

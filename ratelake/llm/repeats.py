@@ -44,7 +44,7 @@ LENGTH = 200
 TRIGGER = 64
 BLOCK = 8
 #: Windows hashed at a time, which bounds memory for texts of any length.
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 #: A run of windows travels as one number: its start, then its size in these low bits.
 MARK_BITS = 20
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -187,6 +187,14 @@ def _slicer(length: int):
     return cut
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch of phrases with about ``SEGMENT`` bytes each, as what hashing needs grows with them."""
+    part = np.cumsum(pc.binary_length(batch.column("body")).to_numpy(zero_copy_only=False)) // SEGMENT
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(part)]):
+        yield batch.slice(a, b - a)
+
+
 PIECE_FIELDS = "phrase long, whole_text long, copies long, first int, n int, key long, whole long"
 
 
@@ -195,12 +203,10 @@ def _pieces(length: int, block: int):
     the trigger. The key hashes what all windows of a full run share."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             get = dict(zip(batch.schema.names, batch.columns, strict=True))
             bodies = get["body"].to_pylist()
-            if not bodies:
-                continue
-            # All phrases of the batch in a row; a substring's hash doesn't depend on its place.
+            # All phrases in a row; a substring's hash doesn't depend on its place.
             data = np.frombuffer(b"".join(bodies), np.uint8)
             size = np.fromiter(map(len, bodies), np.int64, len(bodies))
             place, gap = np.cumsum(size) - size, get["gap"].to_numpy()

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratelake.llm.personal import KINDS, all_spans, find_personal_data, listed, well_formed
+from ratelake.llm.personal import KINDS, all_spans, find_personal_data, listed, tagger, well_formed
 
 
 def plain(text):
@@ -58,14 +59,30 @@ def test_long_runs_take_linear_time():
 
 
 def test_model_adds_what_patterns_miss():
-    text = "Please call (312) 555-0175 or write to kim.park@site.example. Card 4929 3483 8514 6307. In 2019 we sold 35 of 1,200."
+    text = "Please call (312) 555-0175 or write to kim.park@site.example. In 2019 we sold 35 of 1,200."
     base, spans = all_spans([text])[0]
-    assert [(KINDS[k], text[a:b]) for a, k, b in spans] == [("phone", "(312) 555-0175"), ("email", "kim.park@site.example"), ("card", "4929 3483 8514 6307")]
+    assert [(KINDS[k], text[a:b]) for a, k, b in spans] == [("phone", "(312) 555-0175"), ("email", "kim.park@site.example")]
     assert [KINDS[k] for _, k, _ in base] == ["email"]
     clean = ["Chapter 12 has 30 pages and 4 tables.", "On 2024-05-06, version 3.2.1 came out.", "Nothing here.", 'id = "77de68daecd823babbb58edb1c8e14d7106e83bb"']
     assert [s for _, s in all_spans(clean)] == [[], [], [], []]
 
 
+def test_added_spans_keep_the_number_rules():
+    # Made-up numbers: a card number with a wrong check digit, and too short a phone number.
+    assert all_spans(["Card 4929 3483 8514 6307 or 4929348385146307.", "Call (312) 55 now."]) == [([], []), ([], [])]
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 5])
+def test_viterbi_equals_trying_all_labellings(size):
+    model = tagger()
+    chunks = ["+1", "(212)", "555-0147", "4111", "10.0.0.1", "a@b.example", "2019"]
+    for begin in range(len(chunks) - size + 1):
+        run = chunks[begin : begin + size]
+        scores = model._scores([run])[0][0]
+        value = lambda path: sum(scores[i, k] for i, k in enumerate(path)) + sum(model.moves[a, b] for a, b in pairwise(path))
+        assert value(model.tag([run])[0]) == pytest.approx(max(map(value, product(range(len(KINDS) + 1), repeat=size))))
+
+
 def test_rows(spark):
     rows = [("x a@b.cd", 1, "z"), (None, 2, "z"), ("", None, "z"), ("x a@b.cd", 1, "z")]
     got = find_personal_data(spark.createDataFrame(rows, "text string, doc_id long, spans string")).collect()

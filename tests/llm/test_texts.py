@@ -113,7 +113,7 @@ def test_copies_and_long_texts_leave_room_to_learn(spark):
 
 def test_odd_texts_have_no_language(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("text", "doc_id", "lang")
-    odd = spark.createDataFrame([(None, 10001, "en"), ("", 10002, "en"), ("12 .", 10003, None), (None, None, None)], docs.schema)
+    odd = spark.createDataFrame([(None, 10001, "en"), ("", 10002, "en"), ("12 ½ ² .", 10003, None), (None, None, None)], docs.schema)
     mixed = docs.union(odd).withColumn("score", docs.doc_id)
     got = {r.doc_id: r for r in identify(mixed).where("doc_id > 10000 or doc_id is null").collect()}
     assert {(k, r.lang_pred, r.score) for k, r in got.items()} == {(k, "und", 0.0) for k in (10001, 10002, 10003, None)}
