@@ -1,16 +1,17 @@
 """Order-free comparison of two DataFrames, as used by read-back checks.
 
-Both sides are tagged, unioned and grouped by every column, so the check
-is one shuffle and one small result. Grouping treats NULL as equal to NULL
-and NaN as equal to NaN, which is the equality a stored copy must keep.
+Each side is read once and summed up without a shuffle: its rows are counted, and two hashes
+of each row are added up. Equal sums mean the same rows with the same repeats, whatever their
+order. NULL equals NULL and NaN equals NaN, which is the equality a stored copy must keep.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass
@@ -20,18 +21,24 @@ class Comparison:
     same: bool
 
 
+def _hashed(schema: T.StructType) -> list[Column]:
+    # A hash skips NULLs, so their places are hashed as well. -0.0 + 0.0 is 0.0, as equality has it.
+    floating = (T.DoubleType, T.FloatType)
+    values = [F.col(f.name) + 0.0 if isinstance(f.dataType, floating) else F.col(f.name) for f in schema.fields]
+    return [*values, *(F.col(f.name).isNull() for f in schema.fields)]
+
+
+def fingerprint(df: DataFrame) -> tuple:
+    """Number of rows and sums of their hashes; two row sets with equal prints are the same."""
+    row = _hashed(df.schema)
+    hashes = F.xxhash64(*row), F.xxhash64(F.lit(1), *reversed(row))
+    return tuple(df.agg(F.count(F.lit(1)), *(F.sum(h.cast("decimal(20,0)")) for h in hashes)).first())
+
+
 def compare(source: DataFrame, read: DataFrame) -> Comparison:
     """Row counts of both sides and whether they hold the same multiset of rows."""
-    cols = source.columns
-    a = source.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
-    b = read.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))
-    per_row = a.unionByName(b).groupBy(*cols).agg(F.sum("_a").alias("_na"), F.sum("_b").alias("_nb"))
-    total = per_row.agg(
-        F.coalesce(F.sum("_na"), F.lit(0)).alias("na"),
-        F.coalesce(F.sum("_nb"), F.lit(0)).alias("nb"),
-        F.count_if(F.col("_na") != F.col("_nb")).alias("diff"),
-    ).first()
-    return Comparison(int(total["na"]), int(total["nb"]), int(total["diff"]) == 0)
+    a, b = fingerprint(source), fingerprint(read.select(*source.columns))
+    return Comparison(int(a[0]), int(b[0]), a == b)
 
 
 def same_rows(source: DataFrame, read: DataFrame) -> bool:

@@ -2,9 +2,7 @@
 
 Stages communicate through Parquet folders under one root:
 
-* bronze: the raw rows of the latest delivery per (series, day text),
-  partitioned by ``series_code`` and replaced per series (dynamic partition
-  overwrite), so a run that carries some series leaves the others alone;
+* bronze: the raw rows of the latest delivery per (series, day text);
 * silver: typed and cleaned rows;
 * gold: previous value and percentage change;
 * ingest_log: rows that arrived per request and series, one folder per run;
@@ -12,6 +10,10 @@ Stages communicate through Parquet folders under one root:
 * quarantine/silver: bronze rows that silver turns into a NULL date or
   value, with the reason, written beside silver.
 
+The layers are stored per series, and a small state table says which files count
+(``ratelake.sources.state``). Whole runs and refreshes share it, so either may follow the
+other, and a failed stage leaves its layer as readers knew it.
+
 Each stage reports ``(stage, status, rows, seconds)``. Statuses: ``ok``,
 ``skipped_empty`` (nothing fetched: bronze is left untouched),
 ``skipped_missing_input`` (the upstream layer is absent) and ``failed``.
@@ -22,17 +24,17 @@ is never reported as fresh.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ratelake.operators.bronze import bronze_state
 from ratelake.operators.checks import quarantine_rows, row_volume
 from ratelake.plans import sql
 from ratelake.plans.layers import GOLD_SCHEMA, SILVER_SCHEMA, gold, silver
+from ratelake.sources.state import State, commit, read_layer, read_state, rows_written, write_side
 from ratelake.sources.storage import layer_path, new_run_dir, read_parquet_or_none, write_parquet
 from ratelake.sources.tables import RATE_OBSERVATIONS, read_table
 
@@ -40,6 +42,7 @@ OK = "ok"
 SKIPPED_EMPTY = "skipped_empty"
 SKIPPED_MISSING_INPUT = "skipped_missing_input"
 FAILED = "failed"
+WITHDRAWN = "_withdrawn"
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -58,83 +61,112 @@ class StageResult:
     rows: int
     seconds: float
     error: str | None = None
+    state: State | None = None
 
 
-def _write_counted(df: DataFrame, path: str, name: str, **kw) -> int:
-    """Write a layer and return its row count, counted during the write."""
-    obs = Observation(name)
-    write_parquet(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, **kw)
-    return int(obs.get["rows"])
+def not_withdrawn(rows: DataFrame, root: str) -> DataFrame:
+    """Raw rows without those of requests withdrawn under ``root``."""
+    withdrawn = read_parquet_or_none(rows.sparkSession, layer_path(root, WITHDRAWN))
+    return rows if withdrawn is None else rows.join(withdrawn.select("request_id").distinct(), "request_id", "left_anti").select(*rows.columns)
 
 
-def merged_state(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Bronze of the series in ``new``: the latest of stored and new rows per day.
+def land_bronze(raw: DataFrame, root: str, state: State | None = None) -> State:
+    """Merge delivered rows into bronze.
 
-    Kept in the shared folder, since the caller overwrites what it is read from.
+    Only the series in ``raw`` are read and rewritten. Their stored days that ``raw`` does
+    not carry stay. Withdrawn answers are left out. Returns the new state of the root.
     """
-    carried = new.select(F.col("series_code").alias("carried")).distinct()
-    touched = stored.join(carried, stored.series_code.eqNullSafe(carried.carried), "left_semi")
-    return bronze_state(touched.unionByName(new.select(*touched.columns))).checkpoint(eager=True)
+    spark = raw.sparkSession
+    state = state or read_state(spark, root)
+    new = not_withdrawn(raw.select(*RATE_OBSERVATIONS.fieldNames()).where("series_code is not null"), root)
+    touched = {r.series_code for r in new.select("series_code").distinct().collect()}
+    stored = read_layer(spark, root, state, "bronze", RATE_OBSERVATIONS, only=touched)
+    write_side(bronze_state(new if stored is None else stored.unionByName(new)), root, state, "bronze")
+    return commit(spark, root, state, "bronze", touched)
+
+
+def build_silver(
+    spark: SparkSession, root: str, state: State | None = None, on_error: str = "null", stale_only: bool = False
+) -> State | None:
+    """Type and clean bronze, all of it or just the series that changed since; ``None`` without bronze."""
+    state = state or read_state(spark, root)
+    series = state.behind("silver", "bronze") if stale_only else state.series("bronze")
+    bronze = read_layer(spark, root, state, "bronze", RATE_OBSERVATIONS, only=series)
+    if bronze is None:
+        return None
+    write_side(silver(bronze, on_error=on_error), root, state, "silver")
+    return commit(spark, root, state, "silver", series)
+
+
+def build_gold(
+    spark: SparkSession, root: str, state: State | None = None, on_error: str = "null", stale_only: bool = False, batch: int | None = None
+) -> State | None:
+    """Changes from silver, all of it or just the series that changed since; ``None`` without silver."""
+    state = state or read_state(spark, root)
+    series = state.behind("gold", "silver") if stale_only else state.series("silver")
+    silver_df = read_layer(spark, root, state, "silver", SILVER_SCHEMA, only=series)
+    if silver_df is None:
+        return None
+    write_side(gold(silver_df, on_error=on_error), root, state, "gold")
+    return commit(spark, root, state, "gold", series, batch)
+
+
+def _stage(spark: SparkSession, root: str, stage: str, work: Callable[[], State | None]) -> StageResult:
+    t0 = time.monotonic()
+    try:
+        state = work()
+        if state is None:
+            return StageResult(stage, SKIPPED_MISSING_INPUT, 0, time.monotonic() - t0)
+        return StageResult(stage, OK, rows_written(spark, root, state, stage), time.monotonic() - t0, state=state)
+    except Exception as e:  # reported as a stage status, and the run stops
+        return StageResult(stage, FAILED, 0, time.monotonic() - t0, repr(e))
 
 
 def run_bronze(raw: DataFrame, root: str) -> StageResult:
     """Land the latest delivered rows per series and day in bronze.
 
-    An empty fetch writes nothing. Bronze is partitioned by series and only
-    the series present in ``raw`` are rewritten, keeping the stored days that
-    ``raw`` does not carry. The rows that arrived per
-    request and series are logged beside bronze, one folder per run.
+    An empty fetch writes nothing. The rows that arrived per request and series are
+    logged beside bronze, one folder per run.
     """
-    t0 = time.monotonic()
-    try:
-        if raw.isEmpty():
-            return StageResult("bronze", SKIPPED_EMPTY, 0, time.monotonic() - t0)
+    if raw.isEmpty():
+        return StageResult("bronze", SKIPPED_EMPTY, 0, 0.0)
+
+    def land() -> State:
         run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{time.monotonic_ns() % 1_000_000:06d}"
         write_parquet(row_volume(raw), layer_path(root, f"ingest_log/run={run_id}"))
-        stored = read_bronze(raw.sparkSession, root)
-        rows = _write_counted(
-            bronze_state(raw) if stored is None else merged_state(stored, raw),
-            layer_path(root, "bronze"),
-            "bronze",
-            partition_by=["series_code"],
-            replace_partitions_only=True,
-            one_file=True,
-        )
-        return StageResult("bronze", OK, rows, time.monotonic() - t0)
-    except Exception as e:  # reported as a stage status, and the run stops
-        return StageResult("bronze", FAILED, 0, time.monotonic() - t0, repr(e))
+        return land_bronze(raw, root)
 
-
-def read_bronze(spark: SparkSession, root: str) -> DataFrame | None:
-    df = read_parquet_or_none(spark, layer_path(root, "bronze"), RATE_OBSERVATIONS)
-    return None if df is None else df.select(*RATE_OBSERVATIONS.fieldNames())
+    return _stage(raw.sparkSession, root, "bronze", land)
 
 
-def run_silver(spark: SparkSession, root: str, on_error: str = "null") -> StageResult:
+def run_silver(spark: SparkSession, root: str, on_error: str = "null", known: State | None = None) -> StageResult:
     """Type and clean bronze into silver; skipped when bronze is absent."""
-    t0 = time.monotonic()
-    try:
-        bronze = read_bronze(spark, root)
-        if bronze is None:
-            return StageResult("silver", SKIPPED_MISSING_INPUT, 0, time.monotonic() - t0)
-        rows = _write_counted(silver(bronze, on_error=on_error), layer_path(root, "silver"), "silver")
-        write_parquet(quarantine_rows(bronze), layer_path(root, "quarantine/silver"))
-        return StageResult("silver", OK, rows, time.monotonic() - t0)
-    except Exception as e:
-        return StageResult("silver", FAILED, 0, time.monotonic() - t0, repr(e))
 
+    def build() -> State | None:
+        state = known or read_state(spark, root)
+        bronze = read_layer(spark, root, state, "bronze", RATE_OBSERVATIONS)
+        if bronze is not None:
+            write_parquet(quarantine_rows(bronze), layer_path(root, "quarantine/silver"))
+        return build_silver(spark, root, state, on_error=on_error)
 
-def run_gold(spark: SparkSession, root: str, on_error: str = "null") -> StageResult:
+    return _stage(spark, root, "silver", build)
+
+
+def run_gold(spark: SparkSession, root: str, on_error: str = "null", known: State | None = None) -> StageResult:
     """Previous value and change from silver into gold; skipped when silver is absent."""
-    t0 = time.monotonic()
-    try:
-        silver_df = read_parquet_or_none(spark, layer_path(root, "silver"), SILVER_SCHEMA)
-        if silver_df is None:
-            return StageResult("gold", SKIPPED_MISSING_INPUT, 0, time.monotonic() - t0)
-        rows = _write_counted(gold(silver_df, on_error=on_error), layer_path(root, "gold"), "gold")
-        return StageResult("gold", OK, rows, time.monotonic() - t0)
-    except Exception as e:
-        return StageResult("gold", FAILED, 0, time.monotonic() - t0, repr(e))
+    return _stage(spark, root, "gold", lambda: build_gold(spark, root, known, on_error=on_error))
+
+
+def read_bronze(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_layer(spark, root, read_state(spark, root), "bronze", RATE_OBSERVATIONS)
+
+
+def read_silver(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_layer(spark, root, read_state(spark, root), "silver", SILVER_SCHEMA)
+
+
+def read_gold(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_layer(spark, root, read_state(spark, root), "gold", GOLD_SCHEMA)
 
 
 STAGES = ("bronze", "silver", "gold")
@@ -161,9 +193,9 @@ def run_stages(
                 raise ValueError("the bronze stage needs the fetched rows")
             r = run_bronze(raw, root)
         elif stage == "silver":
-            r = run_silver(spark, root, on_error)
+            r = run_silver(spark, root, on_error, results[-1].state if results else None)
         else:
-            r = run_gold(spark, root, on_error)
+            r = run_gold(spark, root, on_error, results[-1].state if results else None)
         results.append(r)
         if r.status != OK:
             break
@@ -174,10 +206,6 @@ def status_frame(spark: SparkSession, results: Sequence[StageResult]) -> DataFra
     return spark.createDataFrame([(r.stage, r.status, r.rows, float(r.seconds)) for r in results], STATUS_SCHEMA)
 
 
-def read_gold(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_parquet_or_none(spark, layer_path(root, "gold"), GOLD_SCHEMA)
-
-
 def run_all(spark: SparkSession, raw: DataFrame, root: str, on_error: str = "null") -> tuple[DataFrame | None, DataFrame]:
     """The whole run: returns gold as stored (``None`` if not reached) and the status table."""
     results = run_stages(spark, root, raw, STAGES, on_error)
@@ -211,25 +239,29 @@ def stored_layers(spark: SparkSession, tables_dir: str, last: str) -> str:
     return root
 
 
-def stored_rows(spark: SparkSession, root: str, layer: str, schema: T.StructType) -> DataFrame:
+def stored_rows(spark: SparkSession, root: str, folder: str, schema: T.StructType) -> DataFrame:
+    """What a stage set aside under ``folder``; no rows when it was skipped."""
+    return _or_empty(read_parquet_or_none(spark, layer_path(root, folder), schema), spark, schema)
+
+
+def _or_empty(stored: DataFrame | None, spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A layer as stored; no rows when its stage was skipped."""
-    stored = read_parquet_or_none(spark, layer_path(root, layer), schema)
-    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.fieldNames())
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every fetched answer in bronze and return bronze as stored."""
-    return stored_rows(spark, stored_layers(spark, tables_dir, "bronze"), "bronze", RATE_OBSERVATIONS)
+    return _or_empty(read_bronze(spark, stored_layers(spark, tables_dir, "bronze")), spark, RATE_OBSERVATIONS)
 
 
 def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type and clean bronze into silver and return silver as stored."""
-    return stored_rows(spark, stored_layers(spark, tables_dir, "silver"), "silver", SILVER_SCHEMA)
+    return _or_empty(read_silver(spark, stored_layers(spark, tables_dir, "silver")), spark, SILVER_SCHEMA)
 
 
 def gold_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous value and two-place change per series, as stored in gold."""
-    return stored_rows(spark, stored_layers(spark, tables_dir, "gold"), "gold", GOLD_SCHEMA)
+    return _or_empty(read_gold(spark, stored_layers(spark, tables_dir, "gold")), spark, GOLD_SCHEMA)
 
 
 def medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ def write_parquet(
     one_file: bool = False,
     compression: str = "snappy",
     replace_partitions_only: bool = False,
+    rows_per_file: int = 0,
 ) -> None:
     """Write Snappy Parquet, replacing whatever the folder held.
 
@@ -61,12 +62,14 @@ def write_parquet(
     value are gathered into one task, so no folder gets two files and no
     task writes an empty file for a value it does not hold.
 
+    ``rows_per_file`` caps the rows of a file; a larger one is followed by the next.
+
     ``replace_partitions_only`` replaces just the partition folders the
     data holds (dynamic partition overwrite) and keeps the others.
     """
     if one_file:
         df = df.repartition(*partition_by) if partition_by else df.repartition(1)
-    w = df.write.mode("overwrite").option("compression", compression)
+    w = df.write.mode("overwrite").option("compression", compression).option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         w = w.partitionBy(*partition_by)
         if replace_partitions_only:
@@ -74,6 +77,12 @@ def write_parquet(
     w.parquet(path)
 
 
+def compact(spark: SparkSession, source: str, target: str, schema: T.StructType) -> None:
+    """Copy a Parquet folder of many small files into few that each have about the session's
+    advisory partition size, whatever the size of the layer."""
+    write_parquet(spark.read.schema(schema).parquet(source).hint("rebalance"), target)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write comma-separated text with one header line, replacing old output.
 

@@ -8,7 +8,7 @@ from ratelake.operators.checks import InputContractError, check_input
 from ratelake.operators.readback import compare
 from ratelake.plans import medallion, sinks
 from ratelake.plans.layers import GOLD_SCHEMA
-from ratelake.sources.storage import export_csv, read_csv, write_parquet
+from ratelake.sources.storage import compact, export_csv, read_csv, write_parquet
 from ratelake.sources.tables import RATE_OBSERVATIONS
 
 UTC = dt.timezone.utc
@@ -41,6 +41,20 @@ def test_one_file_per_layer_or_partition_folder(spark, scratch):
         assert len(files) == len(folders) == (2 if parts else 1)
 
 
+def test_compaction_gives_few_files_of_like_size(spark, scratch):
+    many, few = os.path.join(scratch, "many"), os.path.join(scratch, "few")
+    spark.range(200_000).selectExpr("id", "xxhash64(id) as text").repartition(60).write.parquet(many)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        compact(spark, many, few, spark.read.parquet(many).schema)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    sizes = [os.path.getsize(f.removeprefix("file://")) for f in sinks.data_files(spark.read.parquet(few))]
+    assert 1 < len(sizes) < 10 and min(sizes) > max(sizes) / 4
+    assert compare(spark.read.parquet(many), spark.read.parquet(few)).same
+
+
 def test_csv_round_trip_keeps_null_and_nan_apart(spark, scratch):
     g = made_up_gold(spark)
     path = os.path.join(scratch, "gold.csv")
