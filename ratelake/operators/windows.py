@@ -85,6 +85,17 @@ def _bucketed_previous(
     ).drop(_BUCKET, _ROW, _SIZE, _PREV, _CARRY, *[f"_t_{c}" for c in part])
 
 
+def with_ranges(df: DataFrame, order: Sequence[str], rows_per_range: int, out: str = "range") -> DataFrame:
+    """Number the rows by range along ``order``, each range holding about ``rows_per_range``.
+
+    The ranges follow the rows and not the clock, so a burst of events within one second is
+    split like any other stretch. Store the result before using it twice: Spark finds the
+    bounds from a sample, which another run may draw differently.
+    """
+    ranges = 1 + df.count() // rows_per_range
+    return df.repartitionByRange(ranges, *_order(order)).withColumn(out, F.spark_partition_id())
+
+
 def day_bucket(ts_col: str) -> Column:
     """Days since the epoch of a timestamp or date column."""
     return F.unix_date(F.to_date(F.col(ts_col))).cast("long")

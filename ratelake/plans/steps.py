@@ -17,10 +17,11 @@ from ratelake.operators.bronze import bronze_state
 from ratelake.operators.cleaning import filter_not_nan as drop_nan_rows
 from ratelake.operators.cleaning import filter_not_null as keep_not_null
 from ratelake.operators.cleaning import select_series_range as select_range
-from ratelake.operators.windows import hour_bucket, with_previous
+from ratelake.operators.windows import with_previous, with_ranges
 from ratelake.plans import sql
 from ratelake.plans.layers import analysis_long
 from ratelake.plans.medallion import gold_rows, silver_rows
+from ratelake.sources.storage import stored
 from ratelake.sources.tables import read_table
 
 
@@ -53,14 +54,16 @@ def previous_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_previous(silver_rows(spark, tables_dir), ["series_code"], ["obs_date", "value"])
 
 
-def previous_value_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+def previous_value_long(spark: SparkSession, tables_dir: str, rows_per_range: int = 500_000) -> DataFrame:
     """All events as one long series, lagged without a single-task window.
 
-    The order (ts, event_id, value) is cut into hour buckets of ``ts``; see
-    the bucketed plan of ``with_previous``.
+    The order (ts, event_id, value) is cut into ranges of similar row count, and each range
+    takes over the last value of the one before; see the bucketed plan of ``with_previous``.
     """
+    order = ["ts", "event_id", "value"]
     events = read_table(spark, tables_dir, "events").select("event_id", "ts", "value")
-    return with_previous(events, [], ["ts", "event_id", "value"], bucket=hour_bucket("ts"))
+    ranged = stored(with_ranges(events, order, rows_per_range), "ranges")
+    return with_previous(ranged, [], order, bucket=F.col("range")).drop("range")
 
 
 def pct_change(spark: SparkSession, tables_dir: str, on_error: str = "null") -> DataFrame:

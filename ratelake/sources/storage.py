@@ -77,6 +77,13 @@ def write_parquet(
     w.parquet(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """An intermediate table kept in the shared folder, for steps that would each compute it again."""
+    path = new_run_dir(df.sparkSession, label)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def compact(spark: SparkSession, source: str, target: str, schema: T.StructType) -> None:
     """Copy a Parquet folder of many small files into few that each have about the session's
     advisory partition size, whatever the size of the layer."""

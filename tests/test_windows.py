@@ -5,7 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle import normalised
-from ratelake.operators.windows import day_bucket, hour_bucket, with_previous, year_bucket
+from ratelake.operators.windows import day_bucket, hour_bucket, with_previous, with_ranges, year_bucket
+from ratelake.sources.storage import stored
 
 
 def made_up_rows(seed: int, n: int = 400):
@@ -50,3 +51,19 @@ def test_null_predecessor_is_passed_on(spark):
     df = spark.createDataFrame([("a", 1, 1.0), ("a", 2, None), ("a", 3, 3.0)], "k string, t int, value double")
     got = [r.prev_value for r in with_previous(df, ["k"], ["t"]).orderBy("t").collect()]
     assert got == [None, 1.0, None]
+
+
+def test_ranges_grow_with_the_rows_and_split_a_burst(spark):
+    """A third of the rows share one time; the ranges still hold similar numbers of rows."""
+    order = ["ts", "id", "value"]
+    burst = F.when(F.col("id") % 3 == 0, F.lit(500)).otherwise(F.col("id") % 997)
+    value = F.when(F.col("id") % 11 > 0, (F.col("id") % 7).cast("double"))
+    df = spark.range(6000).select("id", burst.alias("ts"), value.alias("value"))
+    sizes = {}
+    for rows in (500, 2000):
+        ranged = stored(with_ranges(df, order, rows), "ranges-test")
+        sizes[rows] = [r["count"] for r in ranged.groupBy("range").count().collect()]
+        got = with_previous(ranged, [], order, bucket=F.col("range")).drop("range")
+        assert normalised(map(tuple, got.collect())) == normalised(map(tuple, plain_lag(df, [], order).collect()))
+    assert len(sizes[500]) > 2 * len(sizes[2000]) > 4
+    assert max(sizes[500]) < 1000
