@@ -175,7 +175,9 @@ def write_archive(
     packed = rows.mapInArrow(_packed, rows.schema)
     placed = packed.alias("r").join(plan, F.expr("r.page_id <=> p.page_id and r.digest = p.digest"))
     placed = placed.select("shard", "r.page_id", "url", "payload", "r.digest", "size", "keeper")
-    ordered = placed.repartition("shard").sortWithinPartitions("shard", "page_id", "digest", "url")
+    # Twice as many tasks as shards, so that a task rarely gets more than one, whatever the size.
+    total = known.agg(F.sum(F.col("n") * F.col("size"))).first()[0] or 0
+    ordered = placed.repartition(2 * (1 + total // shard_bytes), "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
     ordered.mapInArrow(_shard_writer(folder, file_bytes), MANIFEST).write.parquet(f"{folder}/manifest")
 
 
