@@ -63,6 +63,26 @@ def test_a_merge_reads_only_the_folders_of_its_series(spark, scratch):
     assert [r.series_code for r in only_a.collect()] == ["A"]
 
 
+def data_files(root, layer):
+    return [f for _, _, names in os.walk(os.path.join(root, layer)) for f in names if f.endswith(".parquet")]
+
+
+def test_files_follow_the_rows_and_not_the_series(spark, scratch):
+    rows = fetched(spark, *[(1, f"S{k}", "02-01-2024", str(k), (2024, 1, 3)) for k in range(300)])
+    assert medallion.run_all(spark, rows.coalesce(1), scratch)[0].count() == 300
+    assert all(len(data_files(scratch, layer)) <= 100 for layer in medallion.STAGES)
+
+
+def test_many_refreshes_keep_few_versions_and_other_series_in_place(spark, scratch):
+    rows = [(k, f"S{k % 5}", f"0{1 + k // 5}-01-2024", str(k), (2024, 1, 10 + k)) for k in range(6)]
+    for k, row in enumerate(rows):
+        refresh.apply_batch(spark, scratch, fetched(spark, row), k)
+        state = stored_state.read_state(spark, scratch)
+        assert all(len(state.versions(layer)) < stored_state.VERSIONS for layer in medallion.STAGES)
+        assert not state.behind("silver", "bronze") and not state.behind("gold", "silver")
+    assert figures(refresh.read_gold(spark, scratch)) == figures(gold(silver(bronze_state(fetched(spark, *rows)))))
+
+
 def test_the_log_of_deliveries_keeps_few_folders(spark, scratch):
     deliveries = spark.createDataFrame([(1, "A")], "request_id long, series_code string")
     state = stored_state.State()
