@@ -47,6 +47,12 @@ def test_batch_sizes_follow_each_day(spark):
     ]
 
 
+def test_batch_sizes_deal_the_raw_rows_once(spark):
+    plan = batch_sizes(made_up_deliveries(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(series_code") == 3
+    assert plan.count("Exchange hashpartitioning(series_code#") == plan.count("Exchange") and plan.count(", Tarih#") > 0
+
+
 def test_rate_history_spans_equal_deliveries(spark):
     got = history.rate_history(made_up_deliveries(spark)).where("obs_date = '2024-01-01'").orderBy("version")
     assert [(r.version, r.value, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got.collect()] == [
