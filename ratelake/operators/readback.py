@@ -7,9 +7,10 @@ order. NULL equals NULL and NaN equals NaN, which is the equality a stored copy
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,16 +29,31 @@ def _hashed(schema: T.StructType) -> list[Column]:
     return [*values, *(F.col(f.name).isNull() for f in schema.fields)]
 
 
+def _sums(schema: T.StructType) -> list[Column]:
+    row = _hashed(schema)
+    hashes = F.xxhash64(*row), F.xxhash64(F.lit(1), *reversed(row))
+    return [F.count(F.lit(1)).alias("rows"), *(F.sum(h.cast("decimal(20,0)")).alias(f"sum{k}") for k, h in enumerate(hashes))]
+
+
 def fingerprint(df: DataFrame) -> tuple:
     """Number of rows and sums of their hashes; two row sets with equal prints are the same."""
-    row = _hashed(df.schema)
-    hashes = F.xxhash64(*row), F.xxhash64(F.lit(1), *reversed(row))
-    return tuple(df.agg(F.count(F.lit(1)), *(F.sum(h.cast("decimal(20,0)")) for h in hashes)).first())
+    return tuple(df.agg(*_sums(df.schema)).first())
+
+
+def fingerprint_while(df: DataFrame, write: Callable[[DataFrame], None]) -> tuple:
+    """The fingerprint of ``df``, taken as ``write`` computes its rows, so that they are computed once."""
+    seen = Observation()
+    write(df.observe(seen, *_sums(df.schema)))
+    found = seen.get
+    return found.get("rows", 0), found.get("sum0"), found.get("sum1")
 
 
 def compare(source: DataFrame, read: DataFrame) -> Comparison:
     """Row counts of both sides and whether they hold the same multiset of rows."""
-    a, b = fingerprint(source), fingerprint(read.select(*source.columns))
+    return compare_prints(fingerprint(source), fingerprint(read.select(*source.columns)))
+
+
+def compare_prints(a: tuple, b: tuple) -> Comparison:
     return Comparison(int(a[0]), int(b[0]), a == b)
 
 

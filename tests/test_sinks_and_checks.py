@@ -109,3 +109,18 @@ def test_bronze_keeps_days_that_an_answer_does_not_carry(spark, scratch):
     medallion.run_bronze(b, root)
     got = sorted((r.series_code, r.Tarih) for r in medallion.read_bronze(spark, root).collect())
     assert got == [("A", "01-01-2024"), ("A", "02-01-2024"), ("B", "01-01-2024")]
+
+
+def test_readback_computes_gold_once(spark, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            computed.add(b.num_rows)
+            yield b
+
+    for rows in ([("X", None, 9.0, 9.0, 0.0), ("X", None, float("nan"), None, -0.0)], []):
+        g = spark.createDataFrame(rows, GOLD_SCHEMA).mapInArrow(counted, GOLD_SCHEMA)
+        monkeypatch.setattr(sinks, "gold_rows", lambda *_: g)
+        assert [tuple(r) for r in sinks.readback_check(spark, "").collect()] == [("gold", len(rows), len(rows), True)]
+    assert computed.value == 2
