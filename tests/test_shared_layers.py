@@ -145,3 +145,20 @@ def test_only_missing_requests_are_fetched_again(spark, scratch):
     report = figures(fetching.fetch_report(spark, scratch).select("request_id", "calls", "status", "landed_run", "rows", "live_rows"))
     assert report == [(1, 1, "landed", 1, 2, 0), (2, 2, "landed", 2, 2, 2), (3, 1, "empty", 1, 0, 0)]
     assert {r.value for r in refresh.read_gold(spark, scratch).collect()} == {2.0}
+
+
+def test_steps_of_a_fetch_share_one_plan_of_the_requests(spark, scratch, monkeypatch):
+    plans, call = [], fetching.extract.call_each
+
+    def noted(asked, fetch):
+        plans.append(asked._jdf.queryExecution().executedPlan().toString())
+        return call(asked, fetch)
+
+    monkeypatch.setattr(fetching.extract, "call_each", noted)
+    at = dt.datetime(2024, 1, 5, 7, tzinfo=UTC)
+    # Made-up requests for one day each.
+    requests = spark.createDataFrame([(k, at, "job", "rows", ["A"], "02-01-2024", "02-01-2024") for k in range(9)], FETCH_REQUESTS)
+    catalog = spark.createDataFrame([(1, "A", "A", None, "selling", 1, 4, "g", "t", dt.date(2018, 1, 1), None, at)], SERIES_CATALOG)
+    calls = fetching.fetch_missing(spark, scratch, requests, catalog, lambda r: pa.table({"series_code": ["A"], "Tarih": ["02-01-2024"], "value": [str(r["request_id"])]}))
+    assert sorted((r.request_id, r.outcome) for r in calls.collect()) == [(k, "landed") for k in range(9)]
+    assert len(plans) == 4 and not any("Join" in p or "Aggregate" in p for p in plans)
