@@ -162,3 +162,15 @@ def test_steps_of_a_fetch_share_one_plan_of_the_requests(spark, scratch, monkeyp
     calls = fetching.fetch_missing(spark, scratch, requests, catalog, lambda r: pa.table({"series_code": ["A"], "Tarih": ["02-01-2024"], "value": [str(r["request_id"])]}))
     assert sorted((r.request_id, r.outcome) for r in calls.collect()) == [(k, "landed") for k in range(9)]
     assert len(plans) == 4 and not any("Join" in p or "Aggregate" in p for p in plans)
+
+
+def test_a_full_run_lists_its_series_from_the_ingest_log(spark, scratch, monkeypatch):
+    listed, land = [], medallion.land_bronze
+
+    def noted(raw, root, state=None, volume=None):
+        listed.extend(sorted(r.series_code for r in volume.collect()))
+        return land(raw, root, state, volume)
+
+    monkeypatch.setattr(medallion, "land_bronze", noted)
+    medallion.run_bronze(fetched(spark, *JANUARY), scratch)
+    assert listed == ["A", "B"] and medallion.read_bronze(spark, scratch).count() == 2
