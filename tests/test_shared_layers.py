@@ -174,3 +174,17 @@ def test_a_full_run_lists_its_series_from_the_ingest_log(spark, scratch, monkeyp
     monkeypatch.setattr(medallion, "land_bronze", noted)
     medallion.run_bronze(fetched(spark, *JANUARY), scratch)
     assert listed == ["A", "B"] and medallion.read_bronze(spark, scratch).count() == 2
+
+
+def test_a_refresh_lists_its_series_from_the_log_of_deliveries(spark, scratch, monkeypatch):
+    listed, land = [], medallion.land_bronze
+
+    def noted(raw, root, state=None, volume=None):
+        listed.append(sorted((r.request_id, r.series_code) for r in volume.collect()))
+        return land(raw, root, state, volume)
+
+    monkeypatch.setattr(refresh, "land_bronze", noted)
+    refresh.morning_refresh(spark, scratch, fetched(spark, *JANUARY))
+    refresh.morning_refresh(spark, scratch, fetched(spark, *LATER))
+    assert listed == [[(1, "A"), (1, "B")], [(2, "A")]]
+    assert sorted((r.batch, r.request_id, r.series_code) for r in stored_state.read_applied(spark, scratch).collect()) == [(0, 1, "A"), (0, 1, "B"), (1, 2, "A")]
