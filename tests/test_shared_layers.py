@@ -105,6 +105,20 @@ def test_scheduled_runs_with_a_failure(spark, scratch):
     ]
 
 
+def test_a_scheduled_refresh_reads_only_what_was_fetched_since(spark, scratch, monkeypatch):
+    rows = fetched(spark, (1, "A", "02-03-2021", "1.0", (2021, 3, 3)), (2, "A", "03-09-2021", "2.0", (2021, 7, 1)), (3, "B", "01-02-2022", "5.0", (2022, 2, 2)))
+    seen, refreshed = [], schedule.morning_refresh
+
+    def noted(spark, root, new_rows):
+        plan = new_rows._jdf.queryExecution().executedPlan().toString()
+        seen.append((sorted(r.request_id for r in new_rows.collect()), "PartitionFilters: [isnotnull(run" in plan))
+        return refreshed(spark, root, new_rows)
+
+    monkeypatch.setattr(schedule, "morning_refresh", noted)
+    assert schedule.replay(spark, scratch, rows).count() == 3
+    assert seen == [([1], True), ([3], True)]
+
+
 def test_withdrawn_answers_stay_away(spark, scratch):
     rows = fetched(spark, *JANUARY, *LATER, (3, "C", "02-01-2024", "9.0", (2024, 1, 4)))
     medallion.run_all(spark, rows, scratch)
